@@ -34,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import persist
+from marquee.session import cut_lineage, persist
 
 ENTRY_COLUMNS = ["ekey", "title_id", "rating", "mult"]
 
@@ -135,8 +135,10 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
         return (pairs.groupBy("qid", "ekey", "title_id", "rating", "mult")
                 .agg(F.sum(F.least("qc", "ec")).cast("int").alias("overlap")))
 
+    # Deeper levels reuse each level's postings several times: materialise them so that
+    # plans stay linear in the number of levels and a lost executor only redoes one level.
     found: list[DataFrame] = []
-    e_level, q_level = e1, q1
+    e_level, q_level = cut_lineage(e1), cut_lineage(q1)
     level = 1
     while True:
         last = level >= settings.max_levels
@@ -151,8 +153,8 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
         found.append(hits)
         if last:
             break
-        e_next = _extend(_semi(e_level, hot, n_hot, settings, "left_semi"), "emap", ENTRY_COLUMNS)
-        q_next = _extend(_semi(q_level, hot, n_hot, settings, "left_semi"), "qmap", ["qid", "exclude"])
+        e_next = cut_lineage(_extend(_semi(e_level, hot, n_hot, settings, "left_semi"), "emap", ENTRY_COLUMNS))
+        q_next = cut_lineage(_extend(_semi(q_level, hot, n_hot, settings, "left_semi"), "qmap", ["qid", "exclude"]))
         df_next = e_next.groupBy("key").agg(F.count(F.lit(1)).alias("df"))
         hot = persist(df_next.where(F.col("df") > settings.hot_threshold).select("key"))
         n_hot = hot.count()

@@ -2,8 +2,7 @@
 
 ``regr_*`` aggregates merge centred moments pairwise (Welford style), so the fit is
 numerically stable, needs a single pass and never brings rows to the driver. The in-sample
-error comes from the same pass: the residual sum of squares of the least-squares line is
-``syy - sxy^2 / sxx``.
+error takes a second pass over the residuals of the fitted line.
 
 The legacy columns reproduce the original program's formulas: its intercept used the mean
 of y where the mean of x belongs, and its error figure summed unsquared residuals, which
@@ -28,22 +27,15 @@ def moment_aggs(x: str = "x", y: str = "y") -> list[Column]:
     ]
 
 
-def line_columns(n: Column, mean_x: Column, mean_y: Column, sxy: Column, sxx: Column,
-                 syy: Column) -> dict[str, Column]:
-    """Slope, intercept, rmse and the legacy figures from the moments of a pair."""
+def line_columns(n: Column, mean_x: Column, mean_y: Column, sxy: Column, sxx: Column) -> dict[str, Column]:
+    """Slope, intercept and the legacy figures from the moments of a pair."""
     slope = F.when((n > 0) & (sxx > 0), sxy / sxx)
-    intercept = mean_y - slope * mean_x
-    sse = F.greatest(syy - slope * sxy, F.lit(0.0))
-    rmse = F.sqrt(sse / n)
-    legacy_intercept = mean_y - slope * mean_y
     legacy_product = slope * (mean_x - mean_y)
-    legacy_error = F.when(legacy_product >= 0, F.sqrt(legacy_product))
     return {
         "slope": slope,
-        "intercept": intercept,
-        "rmse": F.when(slope.isNotNull(), rmse),
-        "legacy_intercept": legacy_intercept,
-        "legacy_error": legacy_error,
+        "intercept": mean_y - slope * mean_x,
+        "legacy_intercept": mean_y - slope * mean_y,
+        "legacy_error": F.when(legacy_product >= 0, F.sqrt(legacy_product)),
     }
 
 
@@ -52,12 +44,31 @@ def fit_line(pairs: DataFrame, x: str = "x", y: str = "y", group_cols: tuple[str
 
     Output: ``*group_cols, n, slope, intercept, rmse, legacy_intercept, legacy_error``. With no
     rows or a constant x the statistics are NULL but the row (and its count) remains.
+
+    The rmse comes from a second pass over the residuals of the fitted line rather than
+    from ``syy - sxy^2 / sxx``, which loses all precision when the fit is nearly perfect.
+    The line reaches that pass as a scalar subquery (or, per group, a join on the group
+    keys against one row per group), so the rows are never brought together.
     """
     data = pairs.select(*group_cols, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     moments = data.groupBy(*group_cols).agg(*moment_aggs()) if group_cols else data.agg(*moment_aggs())
-    cols = line_columns(F.col("n"), F.col("mean_x"), F.col("mean_y"), F.col("sxy"), F.col("sxx"), F.col("syy"))
-    return moments.select(*group_cols, F.col("n").cast("bigint").alias("n"),
-                          *[c.alias(name) for name, c in cols.items()])
+    cols = line_columns(F.col("n"), F.col("mean_x"), F.col("mean_y"), F.col("sxy"), F.col("sxx"))
+    lines = moments.select(*group_cols, F.col("n").cast("bigint").alias("n"),
+                           *[c.alias(name) for name, c in cols.items()])
+    if group_cols:
+        fitted = data.join(lines.select(*group_cols, "slope", "intercept"), list(group_cols))
+        residual = F.col("slope") * F.col("x") + F.col("intercept") - F.col("y")
+        mse = fitted.groupBy(*group_cols).agg(F.avg(F.pow(residual, 2)).alias("_mse"))
+        out = lines.join(mse, list(group_cols), "left")
+        rmse = F.sqrt("_mse")
+    else:
+        line = lines.select(F.struct("slope", "intercept").alias("line")).scalar()
+        residual = line.getField("slope") * F.col("x") + line.getField("intercept") - F.col("y")
+        mse = data.agg(F.avg(F.pow(residual, 2)).alias("_mse")).select("_mse").scalar()
+        out = lines
+        rmse = F.sqrt(mse)
+    return out.select(*group_cols, "n", "slope", "intercept", F.when(F.col("slope").isNotNull(), rmse).alias("rmse"),
+                      "legacy_intercept", "legacy_error")
 
 
 def centred_moments(pairs: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
