@@ -207,3 +207,44 @@ def predictions(top: DataFrame) -> DataFrame:
 def search(entries: DataFrame, queries: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """Top-``k`` neighbours of every query (see ``top_neighbours`` for the columns)."""
     return top_neighbours(candidate_pairs(entries, queries, settings), settings.k)
+
+
+def minhash_band_keys(names: Column, bands: int, rows: int, seed: int) -> Column:
+    """Locality-sensitive keys of a name set: ``bands`` keys of ``rows`` min-hashes each.
+
+    Two casts with Jaccard similarity s share at least one key with probability
+    1 - (1 - s^rows)^bands. An empty cast has no keys.
+    """
+    distinct = F.array_distinct(F.filter(names, lambda x: x.isNotNull()))
+    sig = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
+                      lambda i: F.array_min(F.transform(distinct, lambda n: F.xxhash64(n, i + F.lit(seed)))))
+    keys = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda j: F.concat(j.cast("string"), F.lit("|"),
+                           F.array_join(F.transform(F.slice(sig, j * rows + 1, F.lit(rows)), lambda x: x.cast("string")),
+                                        ":")))
+    return F.when(F.size(distinct) > 0, keys).otherwise(F.array().cast("array<string>"))
+
+
+def approximate_search(entries: DataFrame, queries: DataFrame, k: int = 10, bands: int = 24, rows: int = 1,
+                       bucket_limit: int = 1000, seed: int = 7) -> DataFrame:
+    """Likely top-``k`` neighbours from min-hash buckets instead of every shared name.
+
+    Candidates are the entries sharing a bucket with the query, at most the first
+    ``bucket_limit`` titles of each bucket (the rank filter trims buckets inside each map task);
+    their overlaps are exact, only the candidate set is approximate.
+    """
+    e = entries.select(*ENTRY_COLUMNS, name_counts(F.col("names")).alias("emap"),
+                       minhash_band_keys(F.col("names"), bands, rows, seed).alias("keys"))
+    postings = e.select(*ENTRY_COLUMNS, "emap", F.explode("keys").alias("key"))
+    w = Window.partitionBy("key").orderBy("title_id")
+    bounded = postings.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= bucket_limit).drop("_r")
+    q = queries.select("qid", "exclude", name_counts(F.col("names")).alias("qmap"),
+                       minhash_band_keys(F.col("names"), bands, rows, seed).alias("keys"))
+    qk = q.select("qid", "exclude", "qmap", F.explode("keys").alias("key"))
+    allowed = F.col("exclude").isNull() | (F.col("title_id") != F.col("exclude"))
+    hits = (qk.join(bounded, "key").where(allowed)
+            .select("qid", "ekey", "title_id", "rating", "mult",
+                    multiset_overlap(F.col("qmap"), F.col("emap")).alias("overlap")))
+    cands = hits.groupBy("qid", "ekey", "title_id", "rating", "mult").agg(F.max("overlap").alias("overlap"))
+    return top_neighbours(cands, k)

@@ -269,6 +269,23 @@ def top_cast_neighbours_of(movies: DataFrame, ratings: DataFrame,
         F.col("rating").cast("double").alias("neighbour_rating"))
 
 
+def approx_cast_neighbours_of(movies: DataFrame, ratings: DataFrame, k: int = K) -> DataFrame:
+    """Likely ten most cast-similar films of each catalogue film, from min-hash buckets.
+
+    Same output as ``top_cast_neighbours``; overlaps are exact, but a neighbour sharing
+    few names with the film may be missed.
+    """
+    entries = entries_of(movies, ratings)
+    films = entries.select("title_id", "cast_raw", "names").dropDuplicates(["title_id", "cast_raw"])
+    queries = films.select(F.struct("title_id", "cast_raw").alias("qid"), "names",
+                           F.col("title_id").alias("exclude"))
+    rows = N.neighbour_rows(N.approximate_search(entries, queries, k=k))
+    return rows.select(
+        F.col("qid.title_id").alias("title_id"), F.col("qid.cast_raw").alias("cast_raw"), "rank",
+        F.col("title_id").alias("neighbour_id"), "overlap",
+        F.col("rating").cast("double").alias("neighbour_rating"))
+
+
 def _mt(spark: SparkSession, data_dir: str):
     return tables.movies(spark, data_dir), tables.ratings(spark, data_dir)
 
@@ -323,3 +340,7 @@ def cast_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cast_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_cast_neighbours_of(*_mt(spark, data_dir))
+
+
+def approx_cast_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_cast_neighbours_of(*_mt(spark, data_dir))
