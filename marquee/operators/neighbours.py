@@ -29,6 +29,7 @@ name join whose overlaps come straight out of the aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,30 +64,31 @@ def multiset_overlap(left: Column, right: Column) -> Column:
                                      F.coalesce(F.try_element_at(right, e.getField("key")), F.lit(0))))
 
 
-def catalogue_entries(catalogue: DataFrame, names_col: str = "cast_names") -> DataFrame:
+def catalogue_entries(catalogue: DataFrame, names: Callable[[Column], Column]) -> DataFrame:
     """Fold catalogue rows into entries: (ekey, title_id, rating, cast_raw, names, mult).
 
     Identical rows behave identically in every ranking, so they are kept once with a count.
+    ``names`` turns the cast text into the name list; it runs after the fold, once per entry.
     ``ekey`` is a 64-bit hash of the row; the title id and rating travel with it, so two
     entries can only be confused when they share title, rating and a 64-bit hash.
     """
-    grouped = catalogue.groupBy("title_id", "rating", "cast_raw").agg(
-        F.count(F.lit(1)).alias("mult"), F.first(names_col).alias("names"))
+    grouped = catalogue.groupBy("title_id", "rating", "cast_raw").agg(F.count(F.lit(1)).alias("mult"))
     return grouped.select(
         F.xxhash64("title_id", "rating", "cast_raw").alias("ekey"),
-        "title_id", "rating", "cast_raw", "names", F.col("mult").cast("bigint").alias("mult"))
+        "title_id", "rating", "cast_raw", names(F.col("cast_raw")).alias("names"),
+        F.col("mult").cast("bigint").alias("mult"))
 
 
 def _level_one_entries(entries: DataFrame) -> DataFrame:
     counts = entries.select(*ENTRY_COLUMNS, name_counts(F.col("names")).alias("emap"))
     return (counts.select(*ENTRY_COLUMNS, "emap", F.explode(F.map_keys("emap")).alias("_n"))
-            .select(*ENTRY_COLUMNS, "emap", F.array("_n").alias("key")))
+            .select(*ENTRY_COLUMNS, "emap", "_n", F.array("_n").alias("key")))
 
 
 def _level_one_queries(queries: DataFrame) -> DataFrame:
     counts = queries.select("qid", "exclude", name_counts(F.col("names")).alias("qmap"))
     return (counts.select("qid", "exclude", "qmap", F.explode(F.map_keys("qmap")).alias("_n"))
-            .select("qid", "exclude", "qmap", F.array("_n").alias("key")))
+            .select("qid", "exclude", "qmap", "_n", F.array("_n").alias("key")))
 
 
 def _extend(rows: DataFrame, map_col: str, keep: list[str]) -> DataFrame:
@@ -121,16 +123,15 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
     """
     e1 = _level_one_entries(entries)
     q1 = _level_one_queries(queries)
-    df1 = e1.groupBy("key").agg(F.count(F.lit(1)).alias("df"))
-    hot = persist(df1.where(F.col("df") > settings.hot_threshold).select("key"))
+    df1 = e1.groupBy("_n").agg(F.count(F.lit(1)).alias("df"))
+    hot = persist(df1.where(F.col("df") > settings.hot_threshold).select(F.array("_n").alias("key")))
     n_hot = hot.count()
     keep = ["qid", "exclude", "ekey", "title_id", "rating", "mult"]
     allowed = F.col("exclude").isNull() | (F.col("title_id") != F.col("exclude"))
     if n_hot == 0:
         hot.unpersist()
-        pairs = (q1.select("qid", "exclude", "key", F.element_at("qmap", F.element_at("key", 1)).alias("qc"))
-                 .join(e1.select(*ENTRY_COLUMNS, "key", F.element_at("emap", F.element_at("key", 1)).alias("ec")),
-                       "key")
+        pairs = (q1.select("qid", "exclude", "_n", F.element_at("qmap", F.col("_n")).alias("qc"))
+                 .join(e1.select(*ENTRY_COLUMNS, "_n", F.element_at("emap", F.col("_n")).alias("ec")), "_n")
                  .where(allowed))
         return (pairs.groupBy("qid", "ekey", "title_id", "rating", "mult")
                 .agg(F.sum(F.least("qc", "ec")).cast("int").alias("overlap")))
@@ -138,7 +139,7 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
     # Deeper levels reuse each level's postings several times: materialise them so that
     # plans stay linear in the number of levels and a lost executor only redoes one level.
     found: list[DataFrame] = []
-    e_level, q_level = cut_lineage(e1), cut_lineage(q1)
+    e_level, q_level = cut_lineage(e1.drop("_n")), cut_lineage(q1.drop("_n"))
     level = 1
     while True:
         last = level >= settings.max_levels

@@ -51,7 +51,9 @@ def catalogue_of(movies: DataFrame, ratings: DataFrame, legacy: bool = False) ->
 
 
 def entries_of(movies: DataFrame, ratings: DataFrame, legacy: bool = False) -> DataFrame:
-    return N.catalogue_entries(catalogue_of(movies, ratings, legacy))
+    """Catalogue entries (distinct rows with a count), names split by the chosen rules."""
+    rows = rated_cast_catalogue(movies, ratings).select("title_id", "rating", "cast_raw")
+    return N.catalogue_entries(rows, legacy_film_names if legacy else P.split_cast)
 
 
 def _request_queries(cast_queries: DataFrame, legacy: bool) -> DataFrame:
@@ -152,9 +154,23 @@ def backtest_summary(detail: DataFrame) -> DataFrame:
 
 def backtest_cast_prediction_of(movies: DataFrame, ratings: DataFrame, n: int | None = BACKTEST_FILMS,
                                 legacy: bool = False, settings: N.SearchSettings | None = None) -> DataFrame:
-    """Leave-one-out test: each input predicted from the rest of the catalogue (other titles)."""
+    """Leave-one-out test: each input predicted from the rest of the catalogue (other titles).
+
+    Inputs without neighbours only add to ``n_input``, which is summed from the inputs
+    themselves, so the predictions are never joined back to them.
+    """
+    settings = settings or N.SearchSettings(k=K)
     entries = entries_of(movies, ratings, legacy)
-    return backtest_summary(backtest_detail(entries, n, legacy=legacy, settings=settings))
+    inputs = _backtest_inputs(entries, n)
+    stats = N.predictions(N.search(entries, _as_queries(inputs), settings))
+    n_input = inputs.agg(F.sum("weight")).scalar()
+    weight = F.col("qid.weight")
+    hit = _within(F.col("qid.rating"), F.col("rating_sum"), F.col("n_neighbours"), legacy)
+    agg = stats.agg(F.sum(weight).alias("n_predicted"), F.sum(F.when(hit, weight)).alias("n_within"))
+    n_pred = F.coalesce(F.col("n_predicted"), F.lit(0)).cast("bigint")
+    n_within = F.coalesce(F.col("n_within"), F.lit(0)).cast("bigint")
+    return agg.select(F.coalesce(n_input, F.lit(0)).cast("bigint").alias("n_input"), n_pred.alias("n_predicted"),
+                      n_within.alias("n_within"), P.exact_mean(n_within, n_pred).alias("share_within"))
 
 
 def backtest_prediction_detail_of(movies: DataFrame, ratings: DataFrame,
