@@ -62,9 +62,11 @@ def fit_line(pairs: DataFrame, x: str = "x", y: str = "y", group_cols: tuple[str
         out = lines.join(mse, list(group_cols), "left")
         rmse = F.sqrt("_mse")
     else:
+        # The line enters the residual pass once, as a scalar subquery held in a column.
         line = lines.select(F.struct("slope", "intercept").alias("line")).scalar()
-        residual = line.getField("slope") * F.col("x") + line.getField("intercept") - F.col("y")
-        mse = data.agg(F.avg(F.pow(residual, 2)).alias("_mse")).select("_mse").scalar()
+        with_line = data.select("x", "y", line.alias("_line"))
+        residual = F.col("_line.slope") * F.col("x") + F.col("_line.intercept") - F.col("y")
+        mse = with_line.agg(F.avg(F.pow(residual, 2)).alias("_mse")).select("_mse").scalar()
         out = lines
         rmse = F.sqrt(mse)
     return out.select(*group_cols, "n", "slope", "intercept", F.when(F.col("slope").isNotNull(), rmse).alias("rmse"),
@@ -85,4 +87,6 @@ def apply_line(rows: DataFrame, model: DataFrame, x: str, out: str = "prediction
     every task, and the rows are neither shuffled nor joined.
     """
     line = model.select(F.struct("slope", "intercept").alias("line")).scalar()
-    return rows.withColumn(out, line.getField("slope") * F.col(x).cast("double") + line.getField("intercept"))
+    with_line = rows.withColumn("_line", line)
+    return with_line.withColumn(
+        out, F.col("_line.slope") * F.col(x).cast("double") + F.col("_line.intercept")).drop("_line")

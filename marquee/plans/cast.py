@@ -275,8 +275,8 @@ def top_cast_neighbours_of(movies: DataFrame, ratings: DataFrame,
                            settings: N.SearchSettings = N.SearchSettings()) -> DataFrame:
     """For each distinct (title, cast) of the catalogue, its ten most cast-similar other films."""
     entries = entries_of(movies, ratings)
-    films = entries.select("title_id", "cast_raw", "names").dropDuplicates(["title_id", "cast_raw"])
-    queries = films.select(F.struct("title_id", "cast_raw").alias("qid"), "names",
+    films = entries.select("title_id", "cast_raw").distinct()
+    queries = films.select(F.struct("title_id", "cast_raw").alias("qid"), P.split_cast("cast_raw").alias("names"),
                            F.col("title_id").alias("exclude"))
     rows = N.neighbour_rows(N.search(entries, queries, settings))
     return rows.select(
@@ -292,8 +292,8 @@ def approx_cast_neighbours_of(movies: DataFrame, ratings: DataFrame, k: int = K)
     few names with the film may be missed.
     """
     entries = entries_of(movies, ratings)
-    films = entries.select("title_id", "cast_raw", "names").dropDuplicates(["title_id", "cast_raw"])
-    queries = films.select(F.struct("title_id", "cast_raw").alias("qid"), "names",
+    films = entries.select("title_id", "cast_raw").distinct()
+    queries = films.select(F.struct("title_id", "cast_raw").alias("qid"), P.split_cast("cast_raw").alias("names"),
                            F.col("title_id").alias("exclude"))
     rows = N.neighbour_rows(N.approximate_search(entries, queries, k=k))
     return rows.select(

@@ -95,19 +95,19 @@ def rating_regression_holdout_of(movies: DataFrame, ratings: DataFrame) -> DataF
     )
     line = fit.select(F.struct(F.when(F.col("_sxx") > 0, F.col("slope")).alias("slope"),
                                "intercept").alias("line")).scalar()
-    err = (line.getField("slope") * F.col("x") + line.getField("intercept") - F.col("y"))
-    sq = err * err
-    errors = pairs.agg(
-        F.avg(F.when(~F.col("is_test"), sq)).alias("train_mse"),
-        F.avg(F.when(F.col("is_test"), sq)).alias("test_mse"),
+    squared = pairs.select("x", "y", "is_test", line.alias("_line")).select(
+        "is_test", F.pow(F.col("_line.slope") * F.col("x") + F.col("_line.intercept") - F.col("y"), 2).alias("sq"))
+    errors = squared.agg(
+        F.avg(F.when(~F.col("is_test"), F.col("sq"))).alias("train_mse"),
+        F.avg(F.when(F.col("is_test"), F.col("sq"))).alias("test_mse"),
     ).select(F.struct("train_mse", "test_mse").alias("mse")).scalar()
-    return fit.select(
+    return fit.select("*", errors.alias("_mse")).select(
         F.col("n_train").cast("bigint").alias("n_train"),
         F.col("n_test").cast("bigint").alias("n_test"),
         F.when(F.col("_sxx") > 0, F.col("slope")).alias("slope"),
         F.when(F.col("_sxx") > 0, F.col("intercept")).alias("intercept"),
-        F.sqrt(errors.getField("train_mse")).alias("train_rmse"),
-        F.sqrt(errors.getField("test_mse")).alias("test_rmse"),
+        F.sqrt(F.col("_mse.train_mse")).alias("train_rmse"),
+        F.sqrt(F.col("_mse.test_mse")).alias("test_rmse"),
     )
 
 
