@@ -271,18 +271,28 @@ def cast_overlap_pairs_of(movies: DataFrame, ratings: DataFrame, cast_queries: D
                        F.col("rating").cast("double").alias("rating"), "overlap")
 
 
+def _distinct_casts(entries: DataFrame) -> DataFrame:
+    """Distinct (title_id, cast_raw) of the catalogue with a compact key.
+
+    The search carries only the 64-bit key (and the title for the exclusion), not the cast
+    text, through its shuffles; the text is joined back to the few result rows.
+    """
+    films = entries.select("title_id", "cast_raw").distinct()
+    return films.select(F.struct("title_id", F.xxhash64("title_id", "cast_raw").alias("h")).alias("qid"),
+                        "title_id", "cast_raw")
+
+
 def top_cast_neighbours_of(movies: DataFrame, ratings: DataFrame,
                            settings: N.SearchSettings = N.SearchSettings()) -> DataFrame:
     """For each distinct (title, cast) of the catalogue, its ten most cast-similar other films."""
     entries = entries_of(movies, ratings)
-    films = entries.select("title_id", "cast_raw").distinct()
-    queries = films.select(F.struct("title_id", "cast_raw").alias("qid"), P.split_cast("cast_raw").alias("names"),
-                           F.col("title_id").alias("exclude"))
+    films = _distinct_casts(entries)
+    queries = films.select("qid", P.split_cast("cast_raw").alias("names"), F.col("title_id").alias("exclude"))
     rows = N.neighbour_rows(N.search(entries, queries, settings))
-    return rows.select(
-        F.col("qid.title_id").alias("title_id"), F.col("qid.cast_raw").alias("cast_raw"), "rank",
-        F.col("title_id").alias("neighbour_id"), "overlap",
-        F.col("rating").cast("double").alias("neighbour_rating"))
+    found = rows.select("qid", "rank", F.col("title_id").alias("neighbour_id"), "overlap",
+                        F.col("rating").cast("double").alias("neighbour_rating"))
+    return found.join(films, "qid").select("title_id", "cast_raw", "rank", "neighbour_id", "overlap",
+                                           "neighbour_rating")
 
 
 def approx_cast_neighbours_of(movies: DataFrame, ratings: DataFrame, k: int = K) -> DataFrame:
@@ -292,14 +302,13 @@ def approx_cast_neighbours_of(movies: DataFrame, ratings: DataFrame, k: int = K)
     few names with the film may be missed.
     """
     entries = entries_of(movies, ratings)
-    films = entries.select("title_id", "cast_raw").distinct()
-    queries = films.select(F.struct("title_id", "cast_raw").alias("qid"), P.split_cast("cast_raw").alias("names"),
-                           F.col("title_id").alias("exclude"))
+    films = _distinct_casts(entries)
+    queries = films.select("qid", P.split_cast("cast_raw").alias("names"), F.col("title_id").alias("exclude"))
     rows = N.neighbour_rows(N.approximate_search(entries, queries, k=k))
-    return rows.select(
-        F.col("qid.title_id").alias("title_id"), F.col("qid.cast_raw").alias("cast_raw"), "rank",
-        F.col("title_id").alias("neighbour_id"), "overlap",
-        F.col("rating").cast("double").alias("neighbour_rating"))
+    found = rows.select("qid", "rank", F.col("title_id").alias("neighbour_id"), "overlap",
+                        F.col("rating").cast("double").alias("neighbour_rating"))
+    return found.join(films, "qid").select("title_id", "cast_raw", "rank", "neighbour_id", "overlap",
+                                           "neighbour_rating")
 
 
 def _mt(spark: SparkSession, data_dir: str):
