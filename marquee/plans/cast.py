@@ -56,7 +56,7 @@ def entries_of(movies: DataFrame, ratings: DataFrame, legacy: bool = False) -> D
     return N.catalogue_entries(rows, legacy_film_names if legacy else P.split_cast)
 
 
-def _request_queries(cast_queries: DataFrame, legacy: bool) -> DataFrame:
+def request_queries(cast_queries: DataFrame, legacy: bool) -> DataFrame:
     names = legacy_request_names("cast_names") if legacy else F.coalesce(
         F.filter("cast_names", lambda x: x.isNotNull()), F.array().cast("array<string>"))
     return cast_queries.select(F.col("request_id").alias("qid"), names.alias("names"),
@@ -71,7 +71,7 @@ def predict_rating_by_cast_of(movies: DataFrame, ratings: DataFrame, cast_querie
                               legacy: bool = False, settings: N.SearchSettings = N.SearchSettings()) -> DataFrame:
     """One prediction per request: mean rating of its neighbours (NULL, or 0 in legacy mode, if none)."""
     entries = entries_of(movies, ratings, legacy)
-    queries = _request_queries(cast_queries, legacy)
+    queries = request_queries(cast_queries, legacy)
     stats = N.predictions(N.search(entries, queries, settings))
     none = F.lit(0.0) if legacy else F.lit(None).cast("double")
     out = cast_queries.select(F.col("request_id").alias("qid")).join(stats, "qid", "left")
@@ -85,7 +85,7 @@ def explain_cast_prediction_of(movies: DataFrame, ratings: DataFrame, cast_queri
                                settings: N.SearchSettings = N.SearchSettings()) -> DataFrame:
     """The neighbours behind each request's prediction, one row per neighbour place."""
     entries = entries_of(movies, ratings)
-    top = N.search(entries, _request_queries(cast_queries, False), settings)
+    top = N.search(entries, request_queries(cast_queries, False), settings)
     means = N.predictions(top).select("qid", _mean().alias("prediction"))
     casts = entries.select("ekey", "title_id", "rating", "cast_raw")
     rows = N.neighbour_rows(top).join(casts, ["ekey", "title_id", "rating"]).join(means, "qid")
@@ -257,7 +257,7 @@ def cast_overlap_pairs_of(movies: DataFrame, ratings: DataFrame, cast_queries: D
     repeated catalogue rows give repeated pairs.
     """
     entries = entries_of(movies, ratings)
-    queries = _request_queries(cast_queries, False)
+    queries = request_queries(cast_queries, False)
     q = queries.select("qid", "exclude", N.name_counts(F.col("names")).alias("qmap")).select(
         "qid", "exclude", F.explode("qmap").alias("name", "qc"))
     e = entries.select(*N.ENTRY_COLUMNS, N.name_counts(F.col("names")).alias("emap")).select(

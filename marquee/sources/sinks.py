@@ -22,5 +22,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a small report table as a single file, for people to open directly."""
-    write_table(df.coalesce(1), path, fmt)
+    """Write a small report table as a single file, for people to open directly.
+
+    The single partition is formed by a final shuffle, so the work before it stays parallel.
+    """
+    write_table(df.repartition(1), path, fmt)
