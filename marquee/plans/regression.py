@@ -30,15 +30,17 @@ def budget_pairs(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return films.join(parsed_ratings(ratings), "title_id").select("title_id", "x", F.col("rating").alias("y"))
 
 
-def income_pairs(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+def income_pairs(movies: DataFrame, ratings: DataFrame, require_dollar_budget: bool = True) -> DataFrame:
     """(title_id, x = income, y = rating) for rated recent US films that have a dollar budget.
 
-    The budget only has to be marked with '$'. The income may be a bare number; NULL, empty
-    and other currencies drop the row.
+    The budget only has to be marked with '$' (the population of the original income model);
+    pass ``require_dollar_budget=False`` to fit over every recent US film instead. The income
+    may be a bare number; NULL, empty and other currencies drop the row.
     """
-    films = (recent_us(movies).where(F.col("budget_raw").contains("$"))
-             .select("title_id", P.strip_dollar("income_raw").alias("x"))
-             .where(F.col("x").isNotNull()))
+    films = recent_us(movies)
+    if require_dollar_budget:
+        films = films.where(F.col("budget_raw").contains("$"))
+    films = films.select("title_id", P.strip_dollar("income_raw").alias("x")).where(F.col("x").isNotNull())
     return films.join(parsed_ratings(ratings), "title_id").select("title_id", "x", F.col("rating").alias("y"))
 
 
@@ -46,8 +48,8 @@ def rating_budget_regression_of(movies: DataFrame, ratings: DataFrame) -> DataFr
     return fit_line(budget_pairs(movies, ratings)).select(*LINE_COLUMNS)
 
 
-def rating_income_regression_of(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    return fit_line(income_pairs(movies, ratings)).select(*LINE_COLUMNS)
+def rating_income_regression_of(movies: DataFrame, ratings: DataFrame, require_dollar_budget: bool = True) -> DataFrame:
+    return fit_line(income_pairs(movies, ratings, require_dollar_budget)).select(*LINE_COLUMNS)
 
 
 def regression_residuals_of(movies: DataFrame, ratings: DataFrame) -> DataFrame:
