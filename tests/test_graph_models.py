@@ -70,3 +70,51 @@ def test_ridge_effects(spark):
     b = np.linalg.solve(a.T @ a + 10 * np.eye(len(people)), a.T @ (y - y.mean()))
     for i, p in enumerate(people):
         assert abs(got[p] - b[i]) < 1e-8
+
+
+def test_graph_queries_on_real_credits(spark, data_root):
+    """Components and separations of the smallest credits table against a plain Python search."""
+    import duckdb
+    from collections import defaultdict, deque
+
+    from marquee.plans import graph as plans
+
+    folder = data_root / "sf0.001"
+    edges = duckdb.connect().execute(
+        f"SELECT DISTINCT title_id, person_id FROM read_parquet('{folder}/credits.parquet')").fetchall()
+    by_title: dict[str, list[str]] = defaultdict(list)
+    adj: dict[str, set[str]] = defaultdict(set)
+    for t, p in edges:
+        by_title[t].append(p)
+    for ps in by_title.values():
+        for p in ps:
+            adj[p].update(ps)
+    component: dict[str, str] = {}
+    for start in sorted(adj):
+        if start in component:
+            continue
+        members, queue = {start}, deque([start])
+        while queue:
+            for v in adj[queue.popleft()]:
+                if v not in members:
+                    members.add(v)
+                    queue.append(v)
+        for m in members:
+            component[m] = min(members)
+    sizes = defaultdict(int)
+    for c in component.values():
+        sizes[c] += 1
+    got = {r.person_id: (r.component_id, r.component_size)
+           for r in plans.collaboration_components(spark, str(folder)).collect()}
+    assert got == {p: (c, sizes[c]) for p, c in component.items()}
+
+    source = plans.busiest_person(plans.tables.credits(spark, str(folder)), plans.tables.people(spark, str(folder)))
+    dist, queue = {source: 0}, deque([source])
+    while queue:
+        u = queue.popleft()
+        for v in adj[u]:
+            if v not in dist:
+                dist[v] = dist[u] + 1
+                queue.append(v)
+    got_dist = {r.person_id: r.distance for r in plans.separation_from_person(spark, str(folder)).collect()}
+    assert got_dist == dist
