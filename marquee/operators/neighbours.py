@@ -43,7 +43,7 @@ ENTRY_COLUMNS = ["ekey", "title_id", "rating", "mult"]
 @dataclass(frozen=True)
 class SearchSettings:
     k: int = 10
-    hot_threshold: int = 1000
+    hot_threshold: int = 256
     max_levels: int = 12
     broadcast_keys: int = 200_000
 
