@@ -24,7 +24,9 @@ meets at most ``hot_threshold`` entries per key, whatever the skew of the data.
 
 Hot keys are counted once per level (a small action); the sets are broadcast when their
 checked count is small and shuffled otherwise. When no key is hot the search is a single
-name join whose overlaps come straight out of the aggregation.
+name join whose overlaps come straight out of the aggregation. When some are, the levels'
+postings are cached while the search runs and the finished candidates are written to the
+shared checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ ENTRY_COLUMNS = ["ekey", "title_id", "rating", "mult"]
 @dataclass(frozen=True)
 class SearchSettings:
     k: int = 10
-    hot_threshold: int = 256
+    hot_threshold: int = 1000
     max_levels: int = 12
     broadcast_keys: int = 200_000
 
@@ -64,6 +66,21 @@ def multiset_overlap(left: Column, right: Column) -> Column:
                                      F.coalesce(F.try_element_at(right, e.getField("key")), F.lit(0))))
 
 
+def occurrence_tokens(names: Column) -> Column:
+    """Each name tagged with its occurrence number: [a, b, a] -> [a#1, b#1, a#2].
+
+    The multiset intersection of two name lists is then the plain set intersection of their
+    tokens, so a pair's overlap is one native ``array_intersect`` instead of a per-name loop.
+    """
+    clean = F.filter(names, lambda x: x.isNotNull())
+    return F.transform(clean, lambda n, i: F.concat(
+        n, F.lit("\u0001"), (F.size(F.filter(F.slice(clean, 1, i + 1), lambda y: y == n))).cast("string")))
+
+
+def token_overlap(left: Column, right: Column) -> Column:
+    return F.size(F.array_intersect(left, right))
+
+
 def catalogue_entries(catalogue: DataFrame, names: Callable[[Column], Column]) -> DataFrame:
     """Fold catalogue rows into entries: (ekey, title_id, rating, cast_raw, names, mult).
 
@@ -79,16 +96,22 @@ def catalogue_entries(catalogue: DataFrame, names: Callable[[Column], Column]) -
         F.col("mult").cast("bigint").alias("mult"))
 
 
+E_KEEP = ENTRY_COLUMNS + ["etok"]
+Q_KEEP = ["qid", "exclude", "qtok"]
+
+
 def _level_one_entries(entries: DataFrame) -> DataFrame:
-    counts = entries.select(*ENTRY_COLUMNS, name_counts(F.col("names")).alias("emap"))
-    return (counts.select(*ENTRY_COLUMNS, "emap", F.explode(F.map_keys("emap")).alias("_n"))
-            .select(*ENTRY_COLUMNS, "emap", "_n", F.array("_n").alias("key")))
+    counts = entries.select(*ENTRY_COLUMNS, name_counts(F.col("names")).alias("emap"),
+                            occurrence_tokens(F.col("names")).alias("etok"))
+    return (counts.select(*E_KEEP, "emap", F.explode(F.map_keys("emap")).alias("_n"))
+            .select(*E_KEEP, "emap", "_n", F.array("_n").alias("key")))
 
 
 def _level_one_queries(queries: DataFrame) -> DataFrame:
-    counts = queries.select("qid", "exclude", name_counts(F.col("names")).alias("qmap"))
-    return (counts.select("qid", "exclude", "qmap", F.explode(F.map_keys("qmap")).alias("_n"))
-            .select("qid", "exclude", "qmap", "_n", F.array("_n").alias("key")))
+    counts = queries.select("qid", "exclude", name_counts(F.col("names")).alias("qmap"),
+                            occurrence_tokens(F.col("names")).alias("qtok"))
+    return (counts.select(*Q_KEEP, "qmap", F.explode(F.map_keys("qmap")).alias("_n"))
+            .select(*Q_KEEP, "qmap", "_n", F.array("_n").alias("key")))
 
 
 def _extend(rows: DataFrame, map_col: str, keep: list[str]) -> DataFrame:
@@ -126,7 +149,7 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
     df1 = e1.groupBy("_n").agg(F.count(F.lit(1)).alias("df"))
     hot = persist(df1.where(F.col("df") > settings.hot_threshold).select(F.array("_n").alias("key")))
     n_hot = hot.count()
-    keep = ["qid", "exclude", "ekey", "title_id", "rating", "mult"]
+    keep_cols = ["qid", "exclude", "ekey", "title_id", "rating", "mult"]
     allowed = F.col("exclude").isNull() | (F.col("title_id") != F.col("exclude"))
     if n_hot == 0:
         hot.unpersist()
@@ -136,10 +159,18 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
         return (pairs.groupBy("qid", "ekey", "title_id", "rating", "mult")
                 .agg(F.sum(F.least("qc", "ec")).cast("int").alias("overlap")))
 
-    # Deeper levels reuse each level's postings several times: materialise them so that
-    # plans stay linear in the number of levels and a lost executor only redoes one level.
+    # Each level's postings are used several times (cold part, prefix, next level), so they
+    # are cached for the search; the finished candidate table is then written to the shared
+    # checkpoint folder and the caches are released before it is returned.
+    held = [hot]
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept = persist(df)
+        held.append(kept)
+        return kept
+
     found: list[DataFrame] = []
-    e_level, q_level = cut_lineage(e1.drop("_n")), cut_lineage(q1.drop("_n"))
+    e_level, q_level = keep(e1.drop("_n")), keep(q1.drop("_n"))
     level = 1
     while True:
         last = level >= settings.max_levels
@@ -150,28 +181,31 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
             heads = _prefix(_semi(e_level, hot, n_hot, settings, "left_semi"), settings.k)
             bounded = cold.unionByName(heads)
         hits = (q_level.join(bounded, "key").where(allowed)
-                .select(*keep, multiset_overlap(F.col("qmap"), F.col("emap")).alias("overlap")))
+                .select(*keep_cols, token_overlap(F.col("qtok"), F.col("etok")).alias("overlap")))
         found.append(hits)
         if last:
             break
-        e_next = cut_lineage(_extend(_semi(e_level, hot, n_hot, settings, "left_semi"), "emap", ENTRY_COLUMNS))
-        q_next = cut_lineage(_extend(_semi(q_level, hot, n_hot, settings, "left_semi"), "qmap", ["qid", "exclude"]))
+        e_next = keep(_extend(_semi(e_level, hot, n_hot, settings, "left_semi"), "emap", E_KEEP))
+        q_next = keep(_extend(_semi(q_level, hot, n_hot, settings, "left_semi"), "qmap", Q_KEEP))
         df_next = e_next.groupBy("key").agg(F.count(F.lit(1)).alias("df"))
-        hot = persist(df_next.where(F.col("df") > settings.hot_threshold).select("key"))
+        hot = keep(df_next.where(F.col("df") > settings.hot_threshold).select("key"))
         n_hot = hot.count()
         level += 1
         e_level, q_level = e_next, q_next
         if n_hot == 0:
             # Every key at this level is cold: join all of them and stop.
             hits = (q_level.join(e_level, "key").where(allowed)
-                    .select(*keep, multiset_overlap(F.col("qmap"), F.col("emap")).alias("overlap")))
+                    .select(*keep_cols, token_overlap(F.col("qtok"), F.col("etok")).alias("overlap")))
             found.append(hits)
             break
     union = found[0]
     for more in found[1:]:
         union = union.unionByName(more)
-    return (union.groupBy("qid", "ekey", "title_id", "rating", "mult")
-            .agg(F.max("overlap").alias("overlap")))
+    candidates = cut_lineage(union.groupBy("qid", "ekey", "title_id", "rating", "mult")
+                             .agg(F.max("overlap").alias("overlap")))
+    for df in held:
+        df.unpersist()
+    return candidates
 
 
 def top_neighbours(candidates: DataFrame, k: int) -> DataFrame:
@@ -235,17 +269,17 @@ def approximate_search(entries: DataFrame, queries: DataFrame, k: int = 10, band
     ``bucket_limit`` titles of each bucket (the rank filter trims buckets inside each map task);
     their overlaps are exact, only the candidate set is approximate.
     """
-    e = entries.select(*ENTRY_COLUMNS, name_counts(F.col("names")).alias("emap"),
+    e = entries.select(*ENTRY_COLUMNS, occurrence_tokens(F.col("names")).alias("etok"),
                        minhash_band_keys(F.col("names"), bands, rows, seed).alias("keys"))
-    postings = e.select(*ENTRY_COLUMNS, "emap", F.explode("keys").alias("key"))
+    postings = e.select(*ENTRY_COLUMNS, "etok", F.explode("keys").alias("key"))
     w = Window.partitionBy("key").orderBy("title_id")
     bounded = postings.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= bucket_limit).drop("_r")
-    q = queries.select("qid", "exclude", name_counts(F.col("names")).alias("qmap"),
+    q = queries.select("qid", "exclude", occurrence_tokens(F.col("names")).alias("qtok"),
                        minhash_band_keys(F.col("names"), bands, rows, seed).alias("keys"))
-    qk = q.select("qid", "exclude", "qmap", F.explode("keys").alias("key"))
+    qk = q.select("qid", "exclude", "qtok", F.explode("keys").alias("key"))
     allowed = F.col("exclude").isNull() | (F.col("title_id") != F.col("exclude"))
     hits = (qk.join(bounded, "key").where(allowed)
             .select("qid", "ekey", "title_id", "rating", "mult",
-                    multiset_overlap(F.col("qmap"), F.col("emap")).alias("overlap")))
+                    token_overlap(F.col("qtok"), F.col("etok")).alias("overlap")))
     cands = hits.groupBy("qid", "ekey", "title_id", "rating", "mult").agg(F.max("overlap").alias("overlap"))
     return top_neighbours(cands, k)
