@@ -58,14 +58,6 @@ def name_counts(names: Column) -> Column:
         distinct, F.transform(distinct, lambda n: F.size(F.filter(clean, lambda x: x == n))))
 
 
-def multiset_overlap(left: Column, right: Column) -> Column:
-    """Size of the multiset intersection of two name-count maps."""
-    return F.aggregate(
-        F.map_entries(left), F.lit(0),
-        lambda acc, e: acc + F.least(e.getField("value"),
-                                     F.coalesce(F.try_element_at(right, e.getField("key")), F.lit(0))))
-
-
 def occurrence_tokens(names: Column) -> Column:
     """Each name tagged with its occurrence number: [a, b, a] -> [a#1, b#1, a#2].
 

@@ -7,7 +7,6 @@ on a laptop or in tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -106,12 +105,3 @@ def literal_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame
         return spark.createDataFrame([], schema)
     structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, fields)]) for r in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path behind ``path``, if it is a local one."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
