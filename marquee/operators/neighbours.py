@@ -148,7 +148,8 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
         pairs = (q1.select("qid", "exclude", "_n", F.element_at("qmap", F.col("_n")).alias("qc"))
                  .join(e1.select(*ENTRY_COLUMNS, "_n", F.element_at("emap", F.col("_n")).alias("ec")), "_n")
                  .where(allowed))
-        return (pairs.groupBy("qid", "ekey", "title_id", "rating", "mult")
+        # One shuffle by request serves the per-pair sums and the per-request ranking after it.
+        return (pairs.repartition("qid").groupBy("qid", "ekey", "title_id", "rating", "mult")
                 .agg(F.sum(F.least("qc", "ec")).cast("int").alias("overlap")))
 
     # Each level's postings are used several times (cold part, prefix, next level), so they
