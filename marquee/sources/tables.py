@@ -101,8 +101,9 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def movies(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, folder, "movies", fmt)
+def movies(spark: SparkSession, folder: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
+    """The film listing. Descriptions may hold newlines, so CSV input is read multi-line."""
+    return read_table(spark, folder, "movies", fmt, multi_line=multi_line)
 
 
 def ratings(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:

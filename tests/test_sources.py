@@ -32,3 +32,17 @@ def test_round_trip_through_csv(spark, scratch_dir):
     sinks.write_table(movies, path, "csv")
     back = tables.movies(spark, scratch_dir, fmt="csv")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, movies.collect()))
+
+
+def test_movies_csv_with_multiline_description(spark, scratch_dir):
+    # Made-up listing rows; the first description runs over two lines and quotes a phrase.
+    header = ",".join(tables.MOVIES_SCHEMA.names)
+    first = ['tt1', 'A', 'A', '2001', '', 'Drama', '90', 'USA', 'English', '', '', '', '"Ann, Bob"',
+             '"Line one,\nline ""two"""', '7.0', '10', '$ 100', '', '$ 200', '', '', '']
+    second = ['tt2', 'B', 'B', '2002', '', 'Comedy', '80', 'UK', 'English', '', '', '', 'Cy',
+              'plain', '6.0', '5', '', '', '', '', '', '']
+    Path(scratch_dir, "movies.csv").write_text("\n".join([header, ",".join(first), ",".join(second)]) + "\n")
+    rows = {r.title_id: r for r in tables.movies(spark, scratch_dir, fmt="csv").collect()}
+    assert set(rows) == {"tt1", "tt2"}
+    assert rows["tt1"].description == 'Line one,\nline "two"'
+    assert rows["tt1"].cast_raw == "Ann, Bob" and rows["tt1"].income_raw == "$ 200"
