@@ -37,14 +37,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         title_min = edges.join(labels, "person_id").groupBy("title_id").agg(F.min("label").alias("tl"))
         reached = edges.join(title_min, "title_id").groupBy("person_id").agg(F.min("tl").alias("reached"))
         step = labels.join(reached, "person_id", "left").select(
-            "person_id", F.least("label", F.coalesce("reached", "label")).alias("label"))
+            "person_id", F.col("label").alias("old"),
+            F.least("label", F.coalesce("reached", "label")).alias("label"))
         hop = step.select(F.col("person_id").alias("label"), F.col("label").alias("hop"))
         jumped = step.join(hop, "label", "left").select(
-            "person_id", F.least("label", F.coalesce("hop", "label")).alias("label"))
+            "person_id", "old", F.least("label", F.coalesce("hop", "label")).alias("label"))
         jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "person_id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
@@ -75,7 +75,7 @@ def separation(edges: DataFrame, source_id: str, max_rounds: int = 1000) -> Data
     return seen.select("person_id", F.col("distance").cast("int"))
 
 
-def weighted_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 200) -> DataFrame:
+def weighted_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 200) -> DataFrame:
     """(person_id, rank): random-walk rank where a step follows shared titles.
 
     The walk moves from u to a linked v with probability w(u, v) / W(u), where w counts the
@@ -83,7 +83,8 @@ def weighted_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, ma
     step teleports with probability ``1 - damping``. Since w(u, v) sums over shared titles,
     the step factors through the titles: each title collects r(u) / W(u) from its people and
     hands the total back, minus each person's own share. Stops when no rank moves by more
-    than ``tol`` relative.
+    than ``tol`` relative in a round; the distance to the fixed point is then at most about
+    ``tol * damping / (1 - damping)`` relative (6e-5 for the defaults).
     """
     edges = cut_lineage(edges)
     title_size = edges.groupBy("title_id").agg(F.count(F.lit(1)).alias("size"))
