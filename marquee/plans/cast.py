@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import parsing as P
 from marquee.operators import neighbours as N
-from marquee.operators.films import rated_cast_catalogue
+from marquee.operators.films import rated_cast_catalogue, recent_us
 from marquee.sources import tables
 
 K = 10
@@ -244,6 +244,30 @@ def sampled_backtest_of(movies: DataFrame, ratings: DataFrame, fraction: float =
     return backtest_summary(detail)
 
 
+def backtest_by_genre_of(movies: DataFrame, ratings: DataFrame,
+                         settings: N.SearchSettings | None = None) -> DataFrame:
+    """Leave-one-out accuracy of cast-based prediction per genre of the predicted film.
+
+    A catalogue row counts in every genre its title lists in the US listing (genre text split
+    on ',' and trimmed). The per-row predictions come from one search over the catalogue.
+    """
+    detail = backtest_detail(entries_of(movies, ratings), None, settings=settings)
+    genres = (recent_us(movies).select("title_id", F.explode(P.split_list("genre")).alias("genre"))
+              .distinct())
+    rows = detail.join(genres, "title_id")
+    err = F.col("rating").cast("double") - F.col("prediction")
+    agg = rows.groupBy("genre").agg(
+        F.sum("weight").alias("n_input"),
+        F.sum(F.when(F.col("n_neighbours") > 0, F.col("weight"))).alias("n_predicted"),
+        F.sum(F.when(F.col("within"), F.col("weight"))).alias("n_within"),
+        F.sum(F.when(F.col("n_neighbours") > 0, err * err * F.col("weight"))).alias("_sse"))
+    n_pred = F.coalesce(F.col("n_predicted"), F.lit(0)).cast("bigint")
+    n_within = F.coalesce(F.col("n_within"), F.lit(0)).cast("bigint")
+    return agg.select("genre", F.col("n_input").cast("bigint").alias("n_input"), n_pred.alias("n_predicted"),
+                      n_within.alias("n_within"), P.exact_mean(n_within, n_pred).alias("share_within"),
+                      F.sqrt(P.exact_mean(F.col("_sse"), n_pred)).alias("rmse"))
+
+
 def split_cast_names_of(movies: DataFrame) -> DataFrame:
     """One row per listing row and billed name, with its 1-based position."""
     return movies.select("title_id", F.posexplode(P.split_cast("cast_raw")).alias("pos", "name")).select(
@@ -343,6 +367,10 @@ def backtest_cast_prediction_legacy(spark: SparkSession, data_dir: str) -> DataF
     return backtest_cast_prediction_of(*_mt(spark, data_dir), legacy=True)
 
 
+def backtest_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest_by_genre_of(*_mt(spark, data_dir))
+
+
 def backtest_prediction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_prediction_detail_of(*_mt(spark, data_dir))
 
