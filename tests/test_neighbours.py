@@ -81,3 +81,22 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(map(tuple, N.predictions(N.search(e, q)).collect()))
     b = sorted(map(tuple, N.predictions(N.search(e.repartition(7), q.repartition(3))).collect()))
     assert a == b
+
+
+def test_name_on_a_third_of_all_films(spark):
+    """A name on a third of the catalogue and a row copied many times, with default settings."""
+    rng = random.Random(5)
+    # Made-up catalogue: 3300 films, every third one billing the same widely cast name.
+    pool = [f"actor{i}" for i in range(400)]
+    entries = []
+    for i in range(3300):
+        cast = rng.sample(pool, 4) + (["everywhere"] if i % 3 == 0 else [])
+        entries.append((f"tt{i:05d}", round(rng.uniform(1, 10), 1), cast, 1))
+    entries.append(("tt99999", 5.5, ["everywhere", "actor1"], 500))  # one row copied 500 times
+    queries = [(q, ["everywhere"] + rng.sample(pool, 3), None if q % 2 else f"tt{q * 3:05d}") for q in range(40)]
+    e, q = _frames(spark, entries, queries)
+    assert N.SearchSettings().hot_threshold < 1100
+    got = {r.qid: (r.n_neighbours, round(float(r.rating_sum), 6))
+           for r in N.predictions(N.search(e, q)).collect()}
+    want = {qid: v for qid, v in _brute(entries, queries, 10).items() if v[0] > 0}
+    assert got == want
