@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 SCORE_TYPE = "decimal(3,1)"
 MONEY_TYPE = "decimal(18,2)"
 
-# Reference constants of the film analyses.
+# Constants of the film analyses: the US marker, the first recent year, the cast separator.
 US_MARKER = "USA"
 MIN_RECENT_YEAR = 2000
 CAST_SEPARATOR = ", "

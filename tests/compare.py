@@ -12,7 +12,7 @@ TABLES = ("movies", "ratings", "credits", "people", "cast_queries", "rating_upda
 SQL_DIR = Path(__file__).resolve().parent.parent / "marquee" / "plans"
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_sql(name: str) -> str | None:
     path = SQL_DIR / f"{name}.sql"
     return path.read_text() if path.exists() else None
 
