@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import cut_lineage
+from marquee.session import cut_lineage, persist
 
 
 def title_person_edges(credits: DataFrame) -> DataFrame:
@@ -61,16 +61,21 @@ def separation(edges: DataFrame, source_id: str, max_rounds: int = 1000) -> Data
     frontier = seen.select("person_id")
     titles_seen = spark.createDataFrame([], "title_id string")
     for depth in range(1, max_rounds + 1):
-        titles = (edges.join(frontier, "person_id").select("title_id").distinct()
-                  .join(titles_seen, "title_id", "left_anti"))
-        titles = cut_lineage(titles)
+        # The round's new titles and people are cached for the round; what has been seen so
+        # far is cut to the checkpoint folder, so each round starts from a short plan.
+        titles = persist(edges.join(frontier, "person_id").select("title_id").distinct()
+                         .join(titles_seen, "title_id", "left_anti"))
         reached = edges.join(titles, "title_id").select("person_id").distinct()
-        new = reached.join(seen.select("person_id"), "person_id", "left_anti")
-        new = cut_lineage(new)
+        new = persist(reached.join(seen.select("person_id"), "person_id", "left_anti"))
         if new.limit(1).count() == 0:
+            titles.unpersist()
+            new.unpersist()
             break
         seen = cut_lineage(seen.unionByName(new.withColumn("distance", F.lit(depth))))
         titles_seen = cut_lineage(titles_seen.unionByName(titles))
+        if frontier is not None and frontier.is_cached:
+            frontier.unpersist()
+        titles.unpersist()
         frontier = new
     return seen.select("person_id", F.col("distance").cast("int"))
 
