@@ -40,6 +40,15 @@ def person_rank_of(credits: DataFrame) -> DataFrame:
     return G.weighted_rank(G.title_person_edges(credits))
 
 
+def person_rank_top_of(credits: DataFrame, people: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most central people of the co-credit graph, with names and credit counts."""
+    ranks = person_rank_of(credits)
+    counts = credits.groupBy("person_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_credits"))
+    top = ranks.orderBy(F.desc("rank"), "person_id").limit(k)
+    return (top.join(counts, "person_id").join(named_people(people), "person_id", "left")
+            .select("person_id", "name", "rank", "n_credits"))
+
+
 def person_effect_model_of(ratings: DataFrame, credits: DataFrame, ridge: float = EFFECT_RIDGE) -> DataFrame:
     """Each person's additive effect on film ratings, by ridge regression over credited casts.
 
@@ -66,5 +75,9 @@ def person_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return person_rank_of(tables.credits(spark, data_dir))
 
 
+def person_rank_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    return person_rank_top_of(tables.credits(spark, data_dir), tables.people(spark, data_dir))
+
+
 def person_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return person_effect_model_of(tables.ratings(spark, data_dir), tables.credits(spark, data_dir))
