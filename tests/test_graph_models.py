@@ -118,3 +118,15 @@ def test_graph_queries_on_real_credits(spark, data_root):
                 queue.append(v)
     got_dist = {r.person_id: r.distance for r in plans.separation_from_person(spark, str(folder)).collect()}
     assert got_dist == dist
+
+
+def test_rank_top_is_the_head_of_the_rank(spark, data_root):
+    from marquee.plans import graph as plans
+
+    folder = str(data_root / "sf0.001")
+    ranks = sorted((r.rank for r in plans.person_rank(spark, folder).collect()), reverse=True)
+    top = plans.person_rank_top(spark, folder).collect()
+    assert len(top) == min(20, len(ranks))
+    # Separate runs may differ in the last bits, so compare with the 20th rank up to a tolerance.
+    assert all(r.rank >= ranks[len(top) - 1] * (1 - 1e-4) for r in top)
+    assert all(r.n_credits >= 1 for r in top)
