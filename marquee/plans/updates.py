@@ -110,6 +110,28 @@ def rating_drift_of(ratings: DataFrame, updates: DataFrame) -> DataFrame:
         (F.col("latest").cast("double") - base_rating).alias("drift"), "update_id")
 
 
+def rating_update_latency_of(updates: DataFrame, late_hours: float = 6.0) -> DataFrame:
+    """Per arrival day: updates, share arriving late, and arrival-delay quantiles in hours.
+
+    Sizes the lateness allowance of the streaming jobs. Copies of an update count once; the
+    quantiles come from mergeable sketches, the counts are exact.
+    """
+    once = updates.dropDuplicates(["update_id"])
+    hours = (F.col("received_at").cast("double") - F.col("updated_at").cast("double")) / 3600.0
+    rows = once.select(F.to_date("received_at").alias("day"), hours.alias("delay_hours"))
+    agg = rows.groupBy("day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_updates"),
+        F.count_if(F.col("delay_hours") > late_hours).alias("_late"),
+        F.percentile_approx("delay_hours", [0.5, 0.95], 10_000).alias("_q"),
+        F.max("delay_hours").alias("max_hours"))
+    return agg.select("day", "n_updates", P.exact_mean(F.col("_late"), F.col("n_updates")).alias("share_late"),
+                      F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p95_hours"), "max_hours")
+
+
+def rating_update_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_update_latency_of(tables.rating_updates(spark, data_dir))
+
+
 def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_rating_updates_of(tables.ratings(spark, data_dir), tables.rating_updates(spark, data_dir))
 

@@ -156,3 +156,23 @@ def test_approximate_neighbours_report_true_overlaps(spark, folder):
 def test_film_clusters(spark, folder):
     rows = clusters.film_clusters(spark, folder).collect()
     assert rows and {r.cluster for r in rows} <= set(range(5))
+
+
+def test_rating_update_latency(spark, folder):
+    from marquee.plans import updates
+
+    rows = _con(folder).execute(f"""
+        SELECT CAST(received_at AS DATE), (epoch(received_at) - epoch(updated_at)) / 3600.0
+        FROM (SELECT DISTINCT * FROM read_parquet('{folder}/rating_updates.parquet'))
+    """).fetchall()
+    by_day: dict = {}
+    for day, hours in rows:
+        by_day.setdefault(day, []).append(hours)
+    got = updates.rating_update_latency(spark, folder).collect()
+    assert {r.day for r in got} == set(by_day)
+    for r in got:
+        values = by_day[r.day]
+        assert r.n_updates == len(values)
+        assert math.isclose(r.share_late, sum(v > 6 for v in values) / len(values))
+        assert math.isclose(r.max_hours, max(values), rel_tol=1e-9)
+        assert _rank_ok([round(v, 6) for v in values], round(r.p50_hours, 6), 0.5, 0.01)
