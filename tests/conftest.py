@@ -27,6 +27,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="marquee-tests-")
     session = build_session(master="local[*]", app_name="marquee-tests", shuffle_partitions=8,
                             extra={"spark.ui.showConsoleProgress": "false",
+                                   "spark.driver.memory": "6g",
                                    "spark.checkpoint.dir": f"{scratch}/checkpoints"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
