@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import quality_rules
+from marquee.llm import mixing, pieces, quality_rules, sharding, simhash
 from marquee.llm.common import read_table
 
 
@@ -14,3 +17,34 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept")
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty shards of nearly equal bytes over all documents."""
+    return sharding.assign_shards(read_table(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of 150% of the corpus takes from every document."""
+    sizes = mixing.document_sizes(read_table(spark, folder, "documents"))
+    return mixing.choose_copies(sizes).select("doc_id", "size", "source_size", "target",
+                                              (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def tokenizer_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """The content of a model file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document encoded into pieces and decoded again."""
+    model = tokenizer_model()
+    encoded = pieces.encode_documents(read_table(spark, folder, "documents"), model)
+    return pieces.digests(pieces.decode_documents(encoded, model))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group it links to."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"))
