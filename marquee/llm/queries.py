@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import mixing, pieces, quality_rules, sharding, simhash
+from marquee.llm import (bit_sliced, line_dedup, mixing, pieces, private_data, quality_rules, sharding, simhash,
+                         url_filter)
 from marquee.llm.common import read_table
 
 
@@ -48,3 +49,39 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group it links to."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the base kinds and all spans found."""
+    found = private_data.find_private_data(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(list(private_data.BASE_KINDS)))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in private_data.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(private_data.listed(base).cast("binary"), 256).alias("base_sha256"),
+                        private_data.listed(F.col("spans")).alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by listed rules, else by its path template.
+
+    A page and the document extracted from it share their id, so document quality labels the pages.
+    """
+    labels = read_table(spark, folder, "labels").where("quality is not null").select(
+        F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("bad"))
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), labels, block=["net/", "example.com/de/"],
+                                 allow=["example.net/en/", "org/fr/"])
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others."""
+    return bit_sliced.top_scores(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the numbers of its lines that an earlier line already said."""
+    docs = read_table(spark, folder, "documents").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    gone = line_dedup.repeated_lines(docs)
+    lines = F.coalesce("lines", F.array().cast("array<int>"))
+    return docs.select("doc_id", "text_key").join(gone, ["doc_id", "text_key"], "left").select(
+        "doc_id", F.size(lines).alias("n_removed"), lines.alias("removed_lines"))
