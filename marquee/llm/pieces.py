@@ -18,6 +18,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
@@ -153,20 +154,19 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, ids, text): the text that each row's ids stand for."""
-    encoded = encoded.select("doc_id", "ids")
-    kind = encoded.schema["doc_id"].dataType.simpleString()
+    """The rows of ``encoded`` with the ``text`` that each row's ``ids`` stand for."""
+    column = encoded.columns.index("ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_ROWS):
                 part = batch.slice(at, BATCH_ROWS)
-                texts = [processor.decode(ids or []) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())],
-                                                 ["doc_id", "ids", "text"])
+                texts = [processor.decode(ids or []) for ids in part.column(column).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*encoded_names, "text"])
 
-    return encoded.mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
+    encoded_names = encoded.columns
+    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
 
 
 def digests(decoded: DataFrame) -> DataFrame:

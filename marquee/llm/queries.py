@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (bit_sliced, line_dedup, mixing, pieces, private_data, quality_rules, sharding, simhash,
-                         url_filter)
+                         toxicity, url_filter)
 from marquee.llm.common import read_table
 
 
@@ -43,7 +43,7 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document encoded into pieces and decoded again."""
     model = tokenizer_model()
     encoded = pieces.encode_documents(read_table(spark, folder, "documents"), model)
-    return pieces.digests(pieces.decode_documents(encoded, model))
+    return pieces.digests(pieces.decode_documents(encoded.select("doc_id", "ids"), model))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +85,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = F.coalesce("lines", F.array().cast("array<int>"))
     return docs.select("doc_id", "text_key").join(gone, ["doc_id", "text_key"], "left").select(
         "doc_id", F.size(lines).alias("n_removed"), lines.alias("removed_lines"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of a held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    model = toxicity.train(*toxicity.sample_labelled(docs, labels))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

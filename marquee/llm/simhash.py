@@ -114,3 +114,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     groups = prints.join(roots, "node", "left").select("bits", F.coalesce("root", "node").alias("component_id"))
     return found.join(groups, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of their group of near duplicates."""
+    groups = near_duplicates(docs, shingle_words)
+    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("gone_id")).distinct()
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return whole.join(gone, F.col("row.doc_id") == F.col("gone_id"), "left_anti").select("row.*")
