@@ -102,7 +102,7 @@ def choose_copies(units: DataFrame, settings: MixSettings = MixSettings()) -> Da
     Null sources form a source of their own, last in order. Units without words are never taken.
     Choices depend only on ids, sizes and the seed, so reruns agree. Other columns are ignored.
     """
-    units = units.select("doc_id", "source", "size")
+    units = cut_lineage(units.select("doc_id", "source", "size"))  # sizes are looked at three times
     targets = cut_lineage(source_targets(units, settings)).withColumn(
         "bits", F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / LEAF_ROWS))).cast("int"))
     depth = targets.agg(F.max("bits")).collect()[0][0] or 0
