@@ -39,10 +39,13 @@ def _lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
 
 
 def _half_keys(ws: Column) -> Column:
-    """Keys of which two lines share one if they are alike: both halves, for lengths that may differ by one."""
+    """Keys of which two lines share one if they are alike: the words at both ends, up to the half.
+
+    Their number is a power of two, so that it rarely differs between lengths one apart.
+    """
     keys = []
     for extra in (0, 1):
-        half = F.floor((F.size(ws) + extra) / 2).cast("int")
+        half = F.pow(F.lit(2.0), F.floor(F.log2((F.size(ws) + extra) / 2))).cast("int")
         keys += [F.xxhash64(F.lit(0), F.slice(ws, 1, half)), F.xxhash64(F.lit(1), F.slice(ws, -half, half))]
     return F.array_distinct(F.array(*keys))
 

@@ -10,6 +10,7 @@ carry their length in source bytes, so the spans of a whole text are running sum
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -86,33 +87,41 @@ class PieceEncoder:
         if not spec.trainer_spec.byte_fallback or any(SPACE in name.lstrip(SPACE) for name in names):
             raise ValueError("the model must spell unknown characters in bytes and have no pieces across words")
         self.map = CharacterMap(spec.normalizer_spec.precompiled_charsmap)
-        self.lengths = [1 if self.processor.is_byte(i) else len(name.encode()) for i, name in enumerate(names)]
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.sizes = [1 if self.processor.is_byte(i) else len(name.encode()) for i, name in enumerate(names)]
+        self.space = array("i", [self.processor.piece_to_id(SPACE)]).tobytes()
+        #: Source bytes of each piece where the text is taken as it is and spaces alone are rewritten.
+        self.plain = np.array([1 if self.processor.is_byte(i) else len(name.replace(SPACE, " ").encode())
+                               for i, name in enumerate(names)], np.int32)
+        self.known: dict[str, bytes] = {}
 
     def _learn(self, stretches: list[str]) -> None:
-        """Remember the ids of a space followed by each stretch, and the source bytes they cover."""
-        if len(self.known) + len(stretches) > REMEMBERED:
-            self.known.clear()
-        normal = [self.map.normalise(stretch) for stretch in stretches]
-        found = self.processor.encode([text.decode() for text, _ in normal], num_threads=1)
-        for stretch, (text, origin), ids in zip(stretches, normal, found):
-            ids = ids or [self.processor.piece_to_id(SPACE)]
-            # Source offset at each byte of the escaped text, in which spaces take three bytes.
-            widths = [3 if byte == 0x20 else 1 for byte in text]
-            escaped = np.concatenate([[0, 0, 0], np.repeat(np.asarray(origin[:-1], int) + 1, widths), [origin[-1] + 1]])
-            ends = escaped[np.cumsum([self.lengths[i] for i in ids])]
-            self.known[stretch] = (np.asarray(ids, np.int32).tobytes(),
-                                   np.diff(ends, prepend=0).astype(np.int32).tobytes())
+        """Remember the ids of a space followed by each stretch."""
+        texts = [self.map.normalise(s)[0].decode() for s in stretches] if self.map.units else stretches
+        found = self.processor.encode(texts, num_threads=1)
+        self.known.update(zip(stretches, [array("i", ids).tobytes() or self.space for ids in found]))
+
+    def _aligned(self, stretch: str) -> np.ndarray:
+        """Source bytes under each piece of a stretch whose characters the model may rewrite."""
+        text, origin = self.map.normalise(stretch)
+        # Source offset at each byte of the escaped text, in which spaces take three bytes.
+        widths = [3 if byte == 0x20 else 1 for byte in text]
+        escaped = np.concatenate([[0, 0, 0], np.repeat(np.asarray(origin[:-1], int) + 1, widths), [origin[-1] + 1]])
+        ends = escaped[np.cumsum([self.sizes[i] for i in array("i", self.known[stretch])])]
+        return np.diff(ends, prepend=0).astype(np.int32)
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids and the number of source bytes that each of them covers."""
         split = [STRETCH.findall(" " + text) if text else [] for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         self._learn([s for s in set(chain.from_iterable(split)) if s not in self.known])
         out = []
-        for stretches in split:
-            hits = [self.known[s] for s in stretches]
-            ids = np.frombuffer(b"".join([ids for ids, _ in hits]), np.int32)
-            lengths = np.frombuffer(b"".join([lengths for _, lengths in hits]), np.int32).copy()
+        for text, stretches in zip(texts, split):
+            ids = np.frombuffer(b"".join(map(self.known.__getitem__, stretches)), np.int32)
+            if self.map.units or SPACE in text:
+                lengths = np.concatenate([*map(self._aligned, stretches), np.empty(0, np.int32)])
+            else:
+                lengths = self.plain[ids]
             if len(lengths):
                 lengths[0] -= 1  # the space before the text is not in the source
             out.append((ids, lengths))
