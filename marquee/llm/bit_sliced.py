@@ -105,11 +105,12 @@ class SlicedBlock:
 def quantise(vectors: DataFrame, scale: float = 64.0) -> DataFrame:
     """(vec_id, values) with components ``floor(scale * x)``.
 
-    Vectors that are null or hold null, non-finite or, after scaling, 2^24 and larger components are left out.
+    Vectors that are null or hold null, non-finite or, after scaling, 2^24 and larger components are
+    left out, and so are rows without an id.
     """
     def usable(x: Column) -> Column:
         return F.coalesce(F.abs(x.cast("double") * scale) < MOST, F.lit(False)) & ~F.isnan(x)
-    return vectors.where(F.col("embedding").isNotNull() & F.forall("embedding", usable)).select(
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall("embedding", usable)).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("values"))
 
 

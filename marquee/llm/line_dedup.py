@@ -4,11 +4,12 @@ Two lines are alike when their edit distance, counted in words, is at most one:
 removed or replaced. A line goes if any earlier line in document order is alike.
 
 Every line that can have a partner emits its deletion neighbourhood: keys for the whole line and
-for each line with one word left out, with and without the place of that word. Lines that share a
-key are candidates, which a comparison of their words confirms. Only the earliest line of
-a key is a partner for the others, so common lines cost one row per occurrence and never all pairs. Most lines can't have a
-partner, as one changed word leaves the first or the last half of a line as it was: lines whose
-halves are found nowhere else emit nothing.
+for each line with one word left out, with and without the place of that word. These keys are
+quick to make for long lines but ignore some of the order of words, so variants that share one are keyed
+again by all their words. Only the earliest line of a key is a partner for the others, so common
+lines cost one row per occurrence and never all pairs, and a comparison of words confirms each
+partner. Most lines can't have a partner, as one changed word leaves the first or the last half
+of a line as it was: lines whose halves are found nowhere else emit nothing.
 """
 
 from __future__ import annotations
@@ -54,18 +55,19 @@ WHOLE, SHORTENED, REPLACED = 0, 1, 2
 
 
 def deletion_keys(ws: Column) -> Column:
-    """(key, role) of a line and of all lines made by leaving out one of its words.
+    """(key, role, place) of a line and of all lines made by leaving out the word at a place.
 
     A whole line matches a shortened one, and two lines match where the same place is left out. For
     the latter a key combines the hashes of all words with their places, less one. Shortening
     moves places, so its keys combine the hashes of all pairs of neighbouring words, and a word is left out by
     replacing two pairs with one; the pairs at both ends hold a zero. Lines that arrange the same
-    pairs differently share such keys too; the comparison of words tells them apart.
+    pairs differently share such keys too; ``whole_key`` tells them apart.
     """
     zero = F.lit(0).cast("long")
 
     def key(pairs: Column, words_left: Column, place: Column, role: int) -> Column:
-        return F.struct(F.xxhash64(pairs, words_left, place).alias("key"), F.lit(role).alias("role"))
+        at = place if role == REPLACED else F.lit(-1)
+        return F.struct(F.xxhash64(pairs, words_left, at).alias("key"), F.lit(role).alias("role"), place.alias("place"))
 
     def of(hs: Column) -> Column:
         def at(i): return F.coalesce(F.when(i >= 0, F.get(hs, i)), zero)
@@ -79,15 +81,23 @@ def deletion_keys(ws: Column) -> Column:
         placed = F.transform(hs, lambda h, i: F.xxhash64(h, i))
         others = bind(placed, lambda ps: bind(F.aggregate(ps, zero, lambda total, p: total.bitwiseXOR(p)),
                                               lambda every: F.transform(ps, lambda p: every.bitwiseXOR(p))))
-        n, nowhere = F.size(hs), F.lit(-1)
+        n = F.size(hs)
         return bind(whole, lambda pairs: bind(shortened(pairs), lambda left: F.concat(
-            F.array(key(pairs, n, nowhere, WHOLE)),
-            F.array_distinct(F.transform(left, lambda p: key(p, n - 1, nowhere, SHORTENED))),
+            F.array(key(pairs, n, F.lit(-1), WHOLE)),
+            # Leaving out any of several equal words in a row gives the same line.
+            F.filter(F.transform(left, lambda p, i: key(p, n - 1, i, SHORTENED)),
+                     lambda v, i: ~F.get(hs, i).eqNullSafe(at(i - 1)) | (i == 0)),
             F.transform(others, lambda p, i: key(p, n, i, REPLACED)))))
 
     return bind(F.transform(ws, lambda w: F.xxhash64(w)), of)
 
 
+def whole_key(ws: Column, role: Column, place: Column) -> Column:
+    """The key of a variant by all its words in order."""
+    left = F.when(role == WHOLE, ws).otherwise(F.concat(F.slice(ws, 1, place), F.slice(ws, place + 2, F.size(ws))))
+    return F.xxhash64(left, F.when(role == REPLACED, place))
+
+
 def alike(a: Column, b: Column) -> Column:
     """True if the edit distance of two lists of words is at most one."""
     def common(x: Column, y: Column) -> Column:
@@ -122,7 +132,10 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
                         settings.broadcast_rows).dropDuplicates(["line_key"])
     texts = cut_lineage(texts.join(firsts.select("line_key", "first"), "line_key"))
 
-    variants = texts.select("line_key", "first", F.inline(deletion_keys(F.col("ws"))))
+    quick = texts.select("line_key", F.inline(deletion_keys(F.col("ws"))))
+    met = quick.groupBy("key").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low < high")
+    variants = cut_lineage(quick.join(met.select("key"), "key").select("line_key", "role", "place").join(texts, "line_key").select(
+        "line_key", "first", "role", whole_key(F.col("ws"), F.col("role"), F.greatest("place", F.lit(0))).alias("key")))
 
     def earliest(role: int) -> Column:
         return F.min(F.when(F.col("role") == role, F.struct("first", "line_key")))

@@ -3,8 +3,8 @@
 Texts are normalised by the model's own compiled character map, always taking the longest
 matching prefix, while recording for each normalised byte the source byte it stems from. Merging
 works inside stretches that begin with a space, since no piece crosses from a word into the next
-space; each distinct stretch is encoded once per task and then looked up. Its pieces
-carry their length in source bytes, so the spans of a whole text are running sums.
+space; each distinct stretch is encoded once per task and then looked up. The running length
+of the pieces leads back through the recorded places to their spans in the source.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ SPACE = "▁"
 REMEMBERED = 500_000
 #: Rows encoded at a time within an Arrow batch.
 BATCH_ROWS = 256
-#: A stretch after its leading space: further spaces, then anything but spaces.
-STRETCH = re.compile(" ( *[^ ]*)")
+#: A stretch after its leading space: further spaces, then anything but spaces. The sign that
+#: stands for a space in pieces is one.
+STRETCH = re.compile(f"[ {SPACE}]([ {SPACE}]*[^ {SPACE}]*)")
 
 
 class CharacterMap:
@@ -79,15 +80,17 @@ class PieceEncoder:
     """Ids and source spans of whole texts, for one model."""
 
     def __init__(self, model: bytes):
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
+        self.map = CharacterMap(spec.normalizer_spec.precompiled_charsmap)
+        spec.normalizer_spec.precompiled_charsmap = b""  # texts reach the merges normalised
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
         names = [self.processor.id_to_piece(i) for i in range(self.processor.vocab_size())]
         if spec.normalizer_spec.remove_extra_whitespaces or not spec.normalizer_spec.add_dummy_prefix:
             raise ValueError("the model must keep repeated spaces and add a space before the text")
         if not spec.trainer_spec.byte_fallback or any(SPACE in name.lstrip(SPACE) for name in names):
             raise ValueError("the model must spell unknown characters in bytes and have no pieces across words")
-        self.map = CharacterMap(spec.normalizer_spec.precompiled_charsmap)
-        self.sizes = [1 if self.processor.is_byte(i) else len(name.encode()) for i, name in enumerate(names)]
+        #: Bytes of each piece, with three for the sign that stands for a space.
+        self.sizes = np.array([1 if self.processor.is_byte(i) else len(name.encode()) for i, name in enumerate(names)])
         self.space = array("i", [self.processor.piece_to_id(SPACE)]).tobytes()
         #: Source bytes of each piece where the text is taken as it is and spaces alone are rewritten.
         self.plain = np.array([1 if self.processor.is_byte(i) else len(name.replace(SPACE, " ").encode())
@@ -96,34 +99,32 @@ class PieceEncoder:
 
     def _learn(self, stretches: list[str]) -> None:
         """Remember the ids of a space followed by each stretch."""
-        texts = [self.map.normalise(s)[0].decode() for s in stretches] if self.map.units else stretches
-        found = self.processor.encode(texts, num_threads=1)
+        found = self.processor.encode(stretches, num_threads=1)
         self.known.update(zip(stretches, [array("i", ids).tobytes() or self.space for ids in found]))
 
-    def _aligned(self, stretch: str) -> np.ndarray:
-        """Source bytes under each piece of a stretch whose characters the model may rewrite."""
-        text, origin = self.map.normalise(stretch)
-        # Source offset at each byte of the escaped text, in which spaces take three bytes.
-        widths = [3 if byte == 0x20 else 1 for byte in text]
-        escaped = np.concatenate([[0, 0, 0], np.repeat(np.asarray(origin[:-1], int) + 1, widths), [origin[-1] + 1]])
-        ends = escaped[np.cumsum([self.sizes[i] for i in array("i", self.known[stretch])])]
-        return np.diff(ends, prepend=0).astype(np.int32)
+    def _aligned(self, ids: np.ndarray, normalised: bytes, origin: list[int]) -> np.ndarray:
+        """Source bytes under each piece of a text whose characters were rewritten."""
+        widths = np.where(np.frombuffer(normalised, np.uint8) == 0x20, 3, 1)
+        # Source offset at each byte of the text as pieces spell it, after the space added before it.
+        places = np.concatenate([[0, 0, 0], np.repeat(origin[:-1], widths), origin[-1:]]).astype(np.int64)
+        return np.diff(places[np.cumsum(self.sizes[ids])], prepend=0).astype(np.int32)
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids and the number of source bytes that each of them covers."""
-        split = [STRETCH.findall(" " + text) if text else [] for text in texts]
+        rewritten = [self.map.normalise(text) if self.map.units or SPACE in text else None for text in texts]
+        split = [STRETCH.findall(" " + (new[0].decode() if new else text)) if text else []
+                 for text, new in zip(texts, rewritten)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self._learn([s for s in set(chain.from_iterable(split)) if s not in self.known])
         out = []
-        for text, stretches in zip(texts, split):
+        for new, stretches in zip(rewritten, split):
             ids = np.frombuffer(b"".join(map(self.known.__getitem__, stretches)), np.int32)
-            if self.map.units or SPACE in text:
-                lengths = np.concatenate([*map(self._aligned, stretches), np.empty(0, np.int32)])
+            if new:
+                lengths = self._aligned(ids, *new)
             else:
                 lengths = self.plain[ids]
-            if len(lengths):
-                lengths[0] -= 1  # the space before the text is not in the source
+                lengths[:1] -= 1  # the space before the text is not in the source
             out.append((ids, lengths))
         return out
 

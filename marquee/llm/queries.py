@@ -83,14 +83,15 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     gone = line_dedup.repeated_lines(docs)
     lines = F.coalesce("lines", F.array().cast("array<int>"))
-    return docs.select("doc_id", "text_key").join(gone, ["doc_id", "text_key"], "left").select(
+    gone = gone.select(F.struct("doc_id", "text_key").alias("gone"), "lines")
+    return docs.select("doc_id", "text_key").join(gone, F.struct("doc_id", "text_key").eqNullSafe(F.col("gone")), "left").select(
         "doc_id", F.size(lines).alias("n_removed"), lines.alias("removed_lines"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of a held-out fifth."""
     docs = read_table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     labels = read_table(spark, folder, "labels").where(~held_out)
     model = toxicity.train(*toxicity.sample_labelled(docs, labels))
     return toxicity.score_documents(docs, model).select(

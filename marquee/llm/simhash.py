@@ -117,8 +117,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("gone_id")).distinct()
+    """The rows of ``docs`` whose id is the smallest of their group of near duplicates.
+
+    Of rows equal in id and text one stays. Rows without an id can't be told apart and all stay.
+    """
+    groups = cut_lineage(near_duplicates(docs, shingle_words).groupBy(F.col("doc_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("n"), (F.min("component_id") < F.col("id")).alias("gone")))
+    gone, repeated = groups.where("gone"), groups.where("not gone and n > 1")
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return whole.join(gone, F.col("row.doc_id") == F.col("gone_id"), "left_anti").select("row.*")
+    same = F.col("row.doc_id") == F.col("id")
+    if repeated.isEmpty():
+        return whole.join(gone, same, "left_anti").select("row.*")
+    once = (whole.join(repeated, same, "left_semi").groupBy("row.doc_id", F.xxhash64("row.text"))
+            .agg(F.first("row").alias("row")).select("row"))
+    return whole.join(gone.union(repeated), same, "left_anti").union(once).select("row.*")
