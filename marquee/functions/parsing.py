@@ -39,6 +39,11 @@ def parse_rating(c: str | Column = "rating") -> Column:
     return parse_decimal(c, SCORE_TYPE)
 
 
+def on_rating_scale(c: str | Column = "rating") -> Column:
+    """True if the trimmed text reads as a decimal from 1 to 10, tested before any rounding."""
+    return F.coalesce(parse_decimal(c, "decimal(38,18)").between(1, 10), F.lit(False))
+
+
 def dollar_amount(c: str | Column) -> Column:
     """A money amount marked with '$': every '$' removed, trimmed, read as a decimal.
 

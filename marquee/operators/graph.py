@@ -12,6 +12,8 @@ lost executor costs one round. Convergence tests are small aggregate actions.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def title_person_edges(credits: DataFrame) -> DataFrame:
         F.col("title_id").isNotNull() & F.col("person_id").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(person_id, component_id, component_size); component_id is the least person id in it.
 
     Minimum-label propagation over the bipartite graph, with a pointer-jumping step each
@@ -33,7 +35,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.select("person_id").distinct().withColumn("label", F.col("person_id")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         title_min = edges.join(labels, "person_id").groupBy("title_id").agg(F.min("label").alias("tl"))
         reached = edges.join(title_min, "title_id").groupBy("person_id").agg(F.min("tl").alias("reached"))
         step = labels.join(reached, "person_id", "left").select(
@@ -45,14 +48,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         jumped = cut_lineage(jumped)
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.drop("old")
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "person_id", F.col("label").alias("component_id"), F.col("component_size").cast("bigint"))
 
 
-def separation(edges: DataFrame, source_id: str, max_rounds: int = 1000) -> DataFrame:
+def separation(edges: DataFrame, source_id: str) -> DataFrame:
     """(person_id, distance) for every person reachable from ``source_id``, breadth first."""
     edges = cut_lineage(edges)
     spark = edges.sparkSession
@@ -60,7 +61,7 @@ def separation(edges: DataFrame, source_id: str, max_rounds: int = 1000) -> Data
     seen = cut_lineage(frontier.withColumn("distance", F.lit(0)))
     frontier = seen.select("person_id")
     titles_seen = spark.createDataFrame([], "title_id string")
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         # The round's new titles and people are cached for the round; what has been seen so
         # far is cut to the checkpoint folder, so each round starts from a short plan.
         titles = persist(edges.join(frontier, "person_id").select("title_id").distinct()
@@ -89,7 +90,8 @@ def weighted_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, ma
     the step factors through the titles: each title collects r(u) / W(u) from its people and
     hands the total back, minus each person's own share. Stops when no rank moves by more
     than ``tol`` relative in a round; the distance to the fixed point is then at most about
-    ``tol * damping / (1 - damping)`` relative (6e-5 for the defaults).
+    ``tol * damping / (1 - damping)`` relative (6e-5 for the defaults). Raises an error if that
+    takes more than ``max_rounds``, as with a tolerance finer than doubles can reach.
     """
     edges = cut_lineage(edges)
     title_size = edges.groupBy("title_id").agg(F.count(F.lit(1)).alias("size"))
@@ -115,5 +117,5 @@ def weighted_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, ma
         moved = updated.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).collect()[0][0]
         ranks = updated.drop("old")
         if moved is not None and moved < tol:
-            break
-    return ranks.select("person_id", "rank")
+            return ranks.select("person_id", "rank")
+    raise RuntimeError(f"the ranks still moved by {moved} after {max_rounds} rounds")

@@ -34,7 +34,7 @@ def ridge_person_effects(films: DataFrame, edges: DataFrame, ridge: float = 10.0
     """Person effects b minimising sum_f (y_f - mu - mean_{p in P_f} b_p)^2 + ridge * sum_p b_p^2.
 
     ``films`` is (film, y); ``edges`` is distinct (film, person_id). Output: (person_id, effect,
-    n_films).
+    n_films). Raises an error if the residual has not shrunk by ``tol`` after ``max_rounds``.
     """
     sizes = edges.groupBy("film").agg(F.count(F.lit(1)).alias("size"))
     edges = cut_lineage(edges.join(sizes, "film"))
@@ -49,12 +49,12 @@ def ridge_person_effects(films: DataFrame, edges: DataFrame, ridge: float = 10.0
     start = gg
     for _ in range(max_rounds):
         if gg <= tol * tol * max(start, 1e-300) or gg == 0.0:
-            break
+            return state.select("person_id", F.col("b").alias("effect"), F.col("n_films").cast("bigint"))
         md = _apply_normal(state, edges, "d", ridge)
         joined = cut_lineage(state.join(md, "person_id"))
         dmd = joined.agg(F.sum(F.col("d") * F.col("out"))).collect()[0][0]
         if not dmd or not math.isfinite(dmd):
-            break
+            raise ArithmeticError("the ratings or the ridge don't give finite effects")
         alpha = gg / dmd
         stepped = joined.select("person_id", "n_films", (F.col("b") + F.lit(alpha) * F.col("d")).alias("b"),
                                 (F.col("g") - F.lit(alpha) * F.col("out")).alias("g"), "d")
@@ -64,4 +64,4 @@ def ridge_person_effects(films: DataFrame, edges: DataFrame, ridge: float = 10.0
         state = cut_lineage(stepped.select("person_id", "n_films", "b", "g",
                                            (F.col("g") + F.lit(beta) * F.col("d")).alias("d")))
         gg = gg_new
-    return state.select("person_id", F.col("b").alias("effect"), F.col("n_films").cast("bigint"))
+    raise RuntimeError(f"person effects had not converged after {max_rounds} rounds")

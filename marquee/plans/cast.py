@@ -163,6 +163,8 @@ def backtest_cast_prediction_of(movies: DataFrame, ratings: DataFrame, n: int |
     entries = entries_of(movies, ratings, legacy)
     inputs = _backtest_inputs(entries, n)
     stats = N.predictions(N.search(entries, _as_queries(inputs), settings))
+    if legacy:  # the number 0 stands for "no prediction", so a mean of 0 counts as none
+        stats = stats.where(F.col("rating_sum") != 0)
     n_input = inputs.agg(F.sum("weight")).scalar()
     weight = F.col("qid.weight")
     hit = _within(F.col("qid.rating"), F.col("rating_sum"), F.col("n_neighbours"), legacy)

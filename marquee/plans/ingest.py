@@ -42,9 +42,10 @@ def ingest_movies_job(spark: SparkSession, source: str, target: str, fmt: str =
                       source_format: str = "parquet") -> DataFrame:
     """Read the listing with its declared 22-column schema, write the typed table, count failures.
 
-    Returns the per-column failure counts (a few rows).
+    CSV input is read multi-line, as descriptions hold newlines. Returns the per-column failure
+    counts (a few rows).
     """
-    raw = tables.read_table(spark, source, "movies", source_format)
+    raw = tables.movies(spark, source, source_format)
     sinks.write_table(ingest_movies_of(raw), target, fmt)
     return movie_parse_failures(raw)
 
@@ -88,7 +89,7 @@ def ingest_people_job(spark: SparkSession, source: str, target: str, quarantine:
     CSV input is read multi-line, so a biography holding commas, quotes or newlines stays in
     one record and names are never cut at a comma.
     """
-    raw = tables.read_table(spark, source, "people", source_format, multi_line=True)
+    raw = tables.people(spark, source, source_format)
     sinks.write_table(ingest_people_of(raw), target, fmt)
     sinks.write_table(people_quarantine(raw), quarantine, fmt)
 

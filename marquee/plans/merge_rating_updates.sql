@@ -1,9 +1,9 @@
 -- Each title's latest valid update, or its greatest loaded rating and vote count when it has none.
 WITH u AS (
     SELECT DISTINCT update_id, title_id, TRY_CAST(trim(rating) AS DECIMAL(3,1)) AS rating, total_votes, updated_at
-    FROM rating_updates
+    FROM rating_updates WHERE TRY_CAST(trim(rating) AS DECIMAL(38,18)) BETWEEN 1 AND 10
 ),
-valid AS (SELECT * FROM u WHERE rating BETWEEN 1 AND 10),
+valid AS (SELECT * FROM u),
 latest AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY updated_at DESC, update_id DESC) AS rn FROM valid)
     WHERE rn = 1

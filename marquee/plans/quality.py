@@ -103,16 +103,12 @@ def rating_histogram_by_decade_of(movies: DataFrame, ratings: DataFrame) -> Data
 
 def validation_report_of(movies: DataFrame, ratings: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
     """Missing and malformed value counts per checked column, one aggregate pass per table."""
-    def on_scale(c):
-        v = P.parse_rating(c)
-        return v.isNotNull() & (v >= 1) & (v <= 10)
-
     def dollar(c):
         return F.col(c).contains("$") & P.strip_dollar(c).isNotNull()
 
     movie_checks = [
         ("year_raw", F.col("year_raw"), P.parse_year("year_raw").isNotNull()),
-        ("score", F.col("score"), on_scale("score")),
+        ("score", F.col("score"), P.on_rating_scale("score")),
         ("budget_raw", F.col("budget_raw"), dollar("budget_raw")),
         ("income_raw", F.col("income_raw"), dollar("income_raw")),
         ("cast_raw", F.col("cast_raw"), F.col("cast_raw") != ""),
@@ -131,7 +127,7 @@ def validation_report_of(movies: DataFrame, ratings: DataFrame, credits: DataFra
         return df.agg(*aggs).select(F.inline(rows))
 
     movies_report = report(movies, "movies", movie_checks)
-    ratings_report = report(ratings, "ratings", [("rating", F.col("rating"), on_scale("rating"))])
+    ratings_report = report(ratings, "ratings", [("rating", F.col("rating"), P.on_rating_scale("rating"))])
     people_report = report(people, "people", [("person_id", F.col("person_id"), P.is_person_id("person_id"))])
     # Credits are first reduced to one row per person id, so the skewed id is never shuffled alone.
     per_person = credits.groupBy("person_id").agg(F.count(F.lit(1)).alias("c"))

@@ -1,7 +1,7 @@
 -- Titles whose latest valid update moved at least one point from their mean loaded rating.
 WITH valid AS (
     SELECT DISTINCT update_id, title_id, TRY_CAST(trim(rating) AS DECIMAL(3,1)) AS rating, updated_at
-    FROM rating_updates WHERE TRY_CAST(trim(rating) AS DECIMAL(3,1)) BETWEEN 1 AND 10
+    FROM rating_updates WHERE TRY_CAST(trim(rating) AS DECIMAL(38,18)) BETWEEN 1 AND 10
 ),
 latest AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY updated_at DESC, update_id DESC) AS rn FROM valid)

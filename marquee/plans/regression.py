@@ -174,7 +174,7 @@ def rating_multifeature_model_of(movies: DataFrame, ratings: DataFrame) -> DataF
     n = stats["n"]
     terms = ["intercept", "log10_budget", "log10_income", "year", "n_cast"]
     coefs: list[float | None] = [None] * 5
-    if n and n > 5:
+    if n and n >= len(terms):
         cov = np.zeros((4, 4))
         for i, a in enumerate(names):
             for j, b in enumerate(names):

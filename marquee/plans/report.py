@@ -59,11 +59,11 @@ LISTING_COLUMNS = ["title_id", "year_raw", "country", "cast_raw", "score", "budg
 def write_full_report(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
                       source_format: str = "parquet") -> None:
     """Read the four source tables with declared schemas, write the report table to ``target``."""
-    movies = persist(tables.read_table(spark, source, "movies", source_format).select(*LISTING_COLUMNS))
+    movies = persist(tables.movies(spark, source, source_format).select(*LISTING_COLUMNS))
     ratings = persist(tables.read_table(spark, source, "ratings", source_format).select("title_id", "rating"))
     try:
         report = full_report_of(movies, ratings, tables.read_table(spark, source, "credits", source_format),
-                                tables.read_table(spark, source, "people", source_format, multi_line=True))
+                                tables.people(spark, source, source_format))
         sinks.write_report(report, target, fmt)
     finally:
         movies.unpersist()

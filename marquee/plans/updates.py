@@ -20,8 +20,7 @@ STATE_COLUMNS = ["title_id", "rating", "total_votes", "updated_at", "update_id"]
 
 def valid_rating(c: str | Column = "rating") -> Column:
     """The update's rating when it reads as a decimal from 1.0 to 10.0, else NULL."""
-    v = P.parse_rating(c)
-    return F.when((v >= 1) & (v <= 10), v)
+    return F.when(P.on_rating_scale(c), P.parse_rating(c))
 
 
 def valid_updates(updates: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def merge_rating_updates_job(spark: SparkSession, ratings_dir: str, updates: Dat
     """Merge a batch of updates into the stored ratings table and commit a new version.
 
     The first run seeds the table from the loaded ratings. Returns the number of ignored
-    (invalid or NULL) updates in the batch, as a one-row DataFrame.
+    (invalid or NULL) updates in the batch, copies counted once, as a one-row DataFrame.
     """
     current = versioned.latest_version(spark, table_root)
     if current is None:
@@ -93,7 +92,8 @@ def merge_rating_updates_job(spark: SparkSession, ratings_dir: str, updates: Dat
         state = versioned.read_version(spark, table_root, current)
         next_version = current + 1
     versioned.write_version(merge_state(state, updates), table_root, next_version)
-    return updates.agg(F.count_if(valid_rating("rating").isNull()).cast("bigint").alias("n_ignored"))
+    ignored = F.when(~P.on_rating_scale("rating"), F.col("update_id"))
+    return updates.agg(F.count_distinct(ignored).cast("bigint").alias("n_ignored"))
 
 
 def rating_drift_of(ratings: DataFrame, updates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ SELECT 'movies' AS table_name, 'year_raw' AS column_name, CAST(count(*) AS BIGIN
 FROM movies
 UNION ALL
 SELECT 'movies', 'score', count(*), count(*) FILTER (WHERE score IS NULL),
-       count(*) FILTER (WHERE score IS NOT NULL AND NOT coalesce(TRY_CAST(trim(score) AS DECIMAL(3,1)) BETWEEN 1 AND 10, false))
+       count(*) FILTER (WHERE score IS NOT NULL AND NOT coalesce(TRY_CAST(trim(score) AS DECIMAL(38,18)) BETWEEN 1 AND 10, false))
 FROM movies
 UNION ALL
 SELECT 'movies', 'budget_raw', count(*), count(*) FILTER (WHERE budget_raw IS NULL),
@@ -23,7 +23,7 @@ SELECT 'movies', 'cast_raw', count(*), count(*) FILTER (WHERE cast_raw IS NULL),
 FROM movies
 UNION ALL
 SELECT 'ratings', 'rating', count(*), count(*) FILTER (WHERE rating IS NULL),
-       count(*) FILTER (WHERE rating IS NOT NULL AND NOT coalesce(TRY_CAST(trim(rating) AS DECIMAL(3,1)) BETWEEN 1 AND 10, false))
+       count(*) FILTER (WHERE rating IS NOT NULL AND NOT coalesce(TRY_CAST(trim(rating) AS DECIMAL(38,18)) BETWEEN 1 AND 10, false))
 FROM ratings
 UNION ALL
 SELECT 'people', 'person_id', count(*), count(*) FILTER (WHERE person_id IS NULL),

@@ -2,7 +2,7 @@
 WITH u AS (SELECT DISTINCT update_id, title_id, updated_at, received_at FROM rating_updates),
 f AS (
     SELECT date_trunc('hour', updated_at) AS hour, title_id,
-           epoch(received_at) - epoch(updated_at) > 6 * 3600 AS late
+           received_at > updated_at + INTERVAL 6 HOUR AS late
     FROM u
 )
 SELECT hour, CAST(count(*) FILTER (WHERE NOT late) AS BIGINT) AS n_on_time,
