@@ -162,7 +162,6 @@ def remove_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings
         F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"), F.col("lines").alias("gone_lines"))
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("row.text") == F.col("gone_key"))
-    small = F.broadcast(gone) if gone.count() <= settings.broadcast_rows // 10 else gone
     kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone_lines", i))
     text = F.when(F.col("gone_id").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return whole.join(small, same, "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return whole.join(gone, same, "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
