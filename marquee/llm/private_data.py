@@ -60,7 +60,7 @@ EMAIL_CONTEXT = _words("mail", "contact", "write", "address")
 #: Patterns are written so that no text makes them slow: runs of digits are entered at their start only.
 KINDS = (
     Kind("ip", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}"),
-         lambda m: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.split(".")), 0.7, _words("ip", "host", "server", "login")),
+         lambda m: all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m.split(".")), 0.7, _words("ip", "host", "server", "login")),
     Kind("card", re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
          lambda m: 14 <= len(d := _digits(m)) <= 19 and luhn(d), 0.8, _words("card", "visa", "credit", "pay", "carte", "karte", "tarjeta")),
     Kind("phone", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
