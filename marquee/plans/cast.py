@@ -5,6 +5,10 @@ whose casts share most names with it. The catalogue is the rated recent US films
 are answered all at once by one distributed neighbour search
 (``marquee.operators.neighbours``), never one at a time from the driver.
 
+The catalogue can be written once (``write_catalogue``) and read back by any number of prediction
+and backtest jobs (``predict_from_catalogue``, ``backtest_catalogue``), which then touch neither the
+listing nor the ratings. ``cast_request`` makes the request table for a single cast.
+
 The legacy variants reproduce the original program's matching rules for comparison with
 earlier outputs: a cast holding no comma and no quote loses its first and last characters
 (the original stripped CSV quotes that such a field never had), an empty cast is one empty
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from marquee.functions import parsing as P
 from marquee.operators import neighbours as N
 from marquee.operators.films import rated_cast_catalogue, recent_us
-from marquee.sources import tables
+from marquee.sources import sinks, tables
 
 K = 10
 BACKTEST_FILMS = 100
@@ -50,10 +54,27 @@ def catalogue_of(movies: DataFrame, ratings: DataFrame, legacy: bool = False) ->
     return cat
 
 
-def entries_of(movies: DataFrame, ratings: DataFrame, legacy: bool = False) -> DataFrame:
+def write_catalogue(spark: SparkSession, source: str, target: str, source_format: str = "parquet") -> None:
+    """Write the catalogue of the tables in ``source`` to ``target``, replacing what was there."""
+    catalogue = catalogue_of(tables.movies(spark, source, source_format),
+                             tables.ratings(spark, source, source_format))
+    sinks.write_table(catalogue, target)
+
+
+def catalogue_entries_of(catalogue: DataFrame, legacy: bool = False) -> DataFrame:
     """Catalogue entries (distinct rows with a count), names split by the chosen rules."""
-    rows = rated_cast_catalogue(movies, ratings).select("title_id", "rating", "cast_raw")
-    return N.catalogue_entries(rows, legacy_film_names if legacy else P.split_cast)
+    return N.catalogue_entries(catalogue.select("title_id", "rating", "cast_raw"),
+                               legacy_film_names if legacy else P.split_cast)
+
+
+def entries_of(movies: DataFrame, ratings: DataFrame, legacy: bool = False) -> DataFrame:
+    """The entries of the catalogue that a listing and its ratings give."""
+    return catalogue_entries_of(rated_cast_catalogue(movies, ratings), legacy)
+
+
+def cast_request(spark: SparkSession, names: list[str], exclude_id: str | None = None) -> DataFrame:
+    """A request table with one cast, leaving out the film ``exclude_id`` if given."""
+    return spark.createDataFrame([(1, names, exclude_id)], "request_id bigint, cast_names array<string>, exclude_id string")
 
 
 def request_queries(cast_queries: DataFrame, legacy: bool) -> DataFrame:
@@ -69,8 +90,14 @@ def _mean() -> Column:
 
 def predict_rating_by_cast_of(movies: DataFrame, ratings: DataFrame, cast_queries: DataFrame,
                               legacy: bool = False, settings: N.SearchSettings = N.SearchSettings()) -> DataFrame:
+    """``predict_from_catalogue`` with the catalogue built from a listing and its ratings."""
+    return predict_from_catalogue(rated_cast_catalogue(movies, ratings), cast_queries, legacy, settings)
+
+
+def predict_from_catalogue(catalogue: DataFrame, cast_queries: DataFrame, legacy: bool = False,
+                           settings: N.SearchSettings = N.SearchSettings()) -> DataFrame:
     """One prediction per request: mean rating of its neighbours (NULL, or 0 in legacy mode, if none)."""
-    entries = entries_of(movies, ratings, legacy)
+    entries = catalogue_entries_of(catalogue, legacy)
     queries = request_queries(cast_queries, legacy)
     stats = N.predictions(N.search(entries, queries, settings))
     none = F.lit(0.0) if legacy else F.lit(None).cast("double")
@@ -154,13 +181,19 @@ def backtest_summary(detail: DataFrame) -> DataFrame:
 
 def backtest_cast_prediction_of(movies: DataFrame, ratings: DataFrame, n: int | None = BACKTEST_FILMS,
                                 legacy: bool = False, settings: N.SearchSettings | None = None) -> DataFrame:
+    """``backtest_catalogue`` with the catalogue built from a listing and its ratings."""
+    return backtest_catalogue(rated_cast_catalogue(movies, ratings), n, legacy, settings)
+
+
+def backtest_catalogue(catalogue: DataFrame, n: int | None = BACKTEST_FILMS, legacy: bool = False,
+                       settings: N.SearchSettings | None = None) -> DataFrame:
     """Leave-one-out test: each input predicted from the rest of the catalogue (other titles).
 
     Inputs without neighbours only add to ``n_input``, which is summed from the inputs
     themselves, so the predictions are never joined back to them.
     """
     settings = settings or N.SearchSettings(k=K)
-    entries = entries_of(movies, ratings, legacy)
+    entries = catalogue_entries_of(catalogue, legacy)
     inputs = _backtest_inputs(entries, n)
     stats = N.predictions(N.search(entries, _as_queries(inputs), settings))
     if legacy:  # the number 0 stands for "no prediction", so a mean of 0 counts as none
