@@ -237,41 +237,53 @@ def search(entries: DataFrame, queries: DataFrame, settings: SearchSettings = Se
     return top_neighbours(candidate_pairs(entries, queries, settings), settings.k)
 
 
-def minhash_band_keys(names: Column, bands: int, rows: int, seed: int) -> Column:
-    """Locality-sensitive keys of a name set: ``bands`` keys of ``rows`` min-hashes each.
+def minhash_keys(names: Column, bands: int, depth: int, seed: int) -> Column:
+    """Locality-sensitive keys of a name set: for each band those of its first 1, 2, ... ``depth`` min-hashes.
 
-    Two casts with Jaccard similarity s share at least one key with probability
-    1 - (1 - s^rows)^bands. An empty cast has no keys.
+    Two casts with Jaccard similarity s share the key of d min-hashes with probability s^d in each
+    band. An empty cast has no keys.
     """
-    distinct = F.array_distinct(F.filter(names, lambda x: x.isNotNull()))
-    sig = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-                      lambda i: F.array_min(F.transform(distinct, lambda n: F.xxhash64(n, i + F.lit(seed)))))
-    keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda j: F.concat(j.cast("string"), F.lit("|"),
-                           F.array_join(F.transform(F.slice(sig, j * rows + 1, F.lit(rows)), lambda x: x.cast("string")),
-                                        ":")))
-    return F.when(F.size(distinct) > 0, keys).otherwise(F.array().cast("array<string>"))
-
-
-def approximate_search(entries: DataFrame, queries: DataFrame, k: int = 10, bands: int = 24, rows: int = 1,
-                       bucket_limit: int = 1000, seed: int = 7) -> DataFrame:
+    def of_cast(clean: Column) -> Column:
+        def of_band(band: Column) -> Column:
+            hashes = F.transform(F.sequence(F.lit(0), F.lit(depth - 1)), lambda i: F.array_min(
+                F.transform(clean, lambda n: F.xxhash64(n, band * depth + i + seed))))
+            return F.transform(F.array(hashes), lambda hs: F.array(
+                *[F.xxhash64(band, F.slice(hs, 1, d)) for d in range(1, depth + 1)]))[0]
+        return F.when(F.size(clean) > 0, F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), of_band))
+
+    return F.transform(F.array(F.filter(names, lambda x: x.isNotNull())), of_cast)[0]
+
+
+def _bucket_rows(entries: DataFrame, bands: int, depth: int, split_above: int, seed: int) -> DataFrame:
+    """Every entry once per band, under the key of the fewest min-hashes whose bucket isn't crowded.
+
+    Buckets of ``depth`` min-hashes, which hold nearly equal casts, are kept whatever their size.
+    """
+    banded = entries.select(*ENTRY_COLUMNS, occurrence_tokens(F.col("names")).alias("etok"),
+                            F.explode(minhash_keys(F.col("names"), bands, depth, seed)).alias("keys"))
+    crowded = (banded.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") > split_above))
+    rows = banded.select("*", F.posexplode("keys").alias("at", "key")).withColumn(
+        "shorter", F.when(F.col("at") > 0, F.get("keys", F.col("at") - 1))).drop("keys")
+    own = crowded.select("key", F.lit(True).alias("is_crowded"))
+    parent = crowded.select(F.col("key").alias("shorter"), F.lit(True).alias("is_split"))
+    return (rows.join(parent, "shorter", "left").where((F.col("at") == 0) | F.col("is_split"))
+            .join(own, "key", "left").where(F.col("is_crowded").isNull() | (F.col("at") == depth - 1))
+            .select(*ENTRY_COLUMNS, "etok", "key"))
+
+
+def approximate_search(entries: DataFrame, queries: DataFrame, k: int = 10, bands: int = 24, depth: int = 4,
+                       split_above: int = 1000, seed: int = 7) -> DataFrame:
     """Likely top-``k`` neighbours from min-hash buckets instead of every shared name.
 
-    Candidates are the entries sharing a bucket with the query, at most the first
-    ``bucket_limit`` titles of each bucket (the rank filter trims buckets inside each map task);
-    their overlaps are exact, only the candidate set is approximate.
+    Candidates are all entries that share a bucket with the query; buckets of more than
+    ``split_above`` entries are divided by further min-hashes and none is cut short. Overlaps are
+    exact, only the candidate set is approximate.
     """
-    e = entries.select(*ENTRY_COLUMNS, occurrence_tokens(F.col("names")).alias("etok"),
-                       minhash_band_keys(F.col("names"), bands, rows, seed).alias("keys"))
-    postings = e.select(*ENTRY_COLUMNS, "etok", F.explode("keys").alias("key"))
-    w = Window.partitionBy("key").orderBy("title_id")
-    bounded = postings.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= bucket_limit).drop("_r")
-    q = queries.select("qid", "exclude", occurrence_tokens(F.col("names")).alias("qtok"),
-                       minhash_band_keys(F.col("names"), bands, rows, seed).alias("keys"))
-    qk = q.select("qid", "exclude", "qtok", F.explode("keys").alias("key"))
+    asked = queries.select("qid", "exclude", occurrence_tokens(F.col("names")).alias("qtok"),
+                           F.explode(F.flatten(minhash_keys(F.col("names"), bands, depth, seed))).alias("key"))
     allowed = F.col("exclude").isNull() | (F.col("title_id") != F.col("exclude"))
-    hits = (qk.join(bounded, "key").where(allowed)
+    hits = (asked.join(_bucket_rows(entries, bands, depth, split_above, seed), "key").where(allowed)
             .select("qid", "ekey", "title_id", "rating", "mult",
                     token_overlap(F.col("qtok"), F.col("etok")).alias("overlap")))
     cands = hits.groupBy("qid", "ekey", "title_id", "rating", "mult").agg(F.max("overlap").alias("overlap"))

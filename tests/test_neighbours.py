@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,12 @@ def test_name_on_a_third_of_all_films(spark):
            for r in N.predictions(N.search(e, q)).collect()}
     want = {qid: v for qid, v in _brute(entries, queries, 10).items() if v[0] > 0}
     assert got == want
+
+
+def test_approximate_search_reaches_every_film_of_a_crowded_bucket(spark):
+    # Made-up casts: all choices of four from eight names, so each name is on half of the films.
+    casts = [list(c) for c in combinations([f"name{i}" for i in range(8)], 4)]
+    e, q = _frames(spark, [(f"tt{i:03d}", 5.0, c, 1) for i, c in enumerate(casts)],
+                   [(i, c, None) for i, c in enumerate(casts)])
+    top = N.approximate_search(e, q, k=1, split_above=5).collect()
+    assert {r.qid: (r.title_id, r.overlap) for r in top} == {i: (f"tt{i:03d}", 4) for i in range(len(casts))}
