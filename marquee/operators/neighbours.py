@@ -259,8 +259,10 @@ def _bucket_rows(entries: DataFrame, bands: int, depth: int, split_above: int, s
 
     Buckets of ``depth`` min-hashes, which hold nearly equal casts, are kept whatever their size.
     """
-    banded = entries.select(*ENTRY_COLUMNS, occurrence_tokens(F.col("names")).alias("etok"),
-                            F.explode(minhash_keys(F.col("names"), bands, depth, seed)).alias("keys"))
+    # Hashing costs most here, so its result is written once; it is read three times below.
+    hashed = cut_lineage(entries.select(*ENTRY_COLUMNS, occurrence_tokens(F.col("names")).alias("etok"),
+                                        minhash_keys(F.col("names"), bands, depth, seed).alias("bands")))
+    banded = hashed.select(*ENTRY_COLUMNS, "etok", F.explode("bands").alias("keys"))
     crowded = (banded.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > split_above))
     rows = banded.select("*", F.posexplode("keys").alias("at", "key")).withColumn(
@@ -280,8 +282,9 @@ def approximate_search(entries: DataFrame, queries: DataFrame, k: int = 10, band
     ``split_above`` entries are divided by further min-hashes and none is cut short. Overlaps are
     exact, only the candidate set is approximate.
     """
-    asked = queries.select("qid", "exclude", occurrence_tokens(F.col("names")).alias("qtok"),
-                           F.explode(F.flatten(minhash_keys(F.col("names"), bands, depth, seed))).alias("key"))
+    hashed = cut_lineage(queries.select("qid", "exclude", occurrence_tokens(F.col("names")).alias("qtok"),
+                                        minhash_keys(F.col("names"), bands, depth, seed).alias("bands")))
+    asked = hashed.select("qid", "exclude", "qtok", F.explode(F.flatten("bands")).alias("key"))
     allowed = F.col("exclude").isNull() | (F.col("title_id") != F.col("exclude"))
     hits = (asked.join(_bucket_rows(entries, bands, depth, split_above, seed), "key").where(allowed)
             .select("qid", "ekey", "title_id", "rating", "mult",
