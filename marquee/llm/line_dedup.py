@@ -1,9 +1,10 @@
 """Removing lines that appeared before, exactly or with one word changed.
 
-Two lines are alike when their edit distance, counted in words, is at most one: a word added,
-removed or replaced. A line goes if any earlier line in document order is alike.
+Two lines are alike when they have the same words, or when both have at least five and their edit
+distance, counted in words, is one: a word added, removed or replaced. A line goes if any earlier line
+in document order is alike. Lines without words stay.
 
-Every line that can have a partner emits its deletion neighbourhood: keys for the whole line and
+Every long line that can have a partner emits its deletion neighbourhood: keys for the whole line and
 for each line with one word left out, with and without the place of that word. These keys are
 quick to make for long lines but ignore some of the order of words, so variants that share one are keyed
 again by all their words. Only the earliest line of a key is a partner for the others, so common
@@ -25,18 +26,18 @@ from marquee.session import cut_lineage
 
 @dataclass(frozen=True)
 class LineSettings:
-    """Shorter lines are left alone. ``broadcast_rows`` is the size up to which a counted list
+    """Shorter lines go only if all their words repeat. ``broadcast_rows`` is the size up to which a counted list
     of line keys is sent to all executors instead of shuffling the texts to it."""
 
     least_words: int = 5
     broadcast_rows: int = 1_000_000
 
 
-def _lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
-    """(doc_id, text_key, line_no, line_key, ws) for the lines that are long enough."""
+def _lines(docs: DataFrame, least_words: int = 1) -> DataFrame:
+    """(doc_id, text_key, line_no, line_key, ws) for the lines of at least so many words."""
     split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return split.select("doc_id", "text_key", "line_no", words(F.col("line")).alias("ws")).where(
-        F.size("ws") >= settings.least_words).withColumn("line_key", F.xxhash64("ws"))
+        F.size("ws") >= least_words).withColumn("line_key", F.xxhash64("ws"))
 
 
 def _half_keys(ws: Column) -> Column:
@@ -121,14 +122,15 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
     one document; ``text_key`` tells apart different texts with one id.
     """
     docs = docs.select("doc_id", "text")
-    places = cut_lineage(_lines(docs, settings).select(
-        F.struct("doc_id", "text_key", "line_no").alias("place"), "line_key", _half_keys(F.col("ws")).alias("halves")))
+    ends = F.when(F.size("ws") >= settings.least_words, _half_keys(F.col("ws")))
+    places = cut_lineage(_lines(docs).select(
+        F.struct("doc_id", "text_key", "line_no").alias("place"), "line_key", ends.alias("halves")))
     firsts = places.groupBy("line_key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
 
     halves = places.select("line_key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low < high")
     candidates = cut_lineage(halves.join(shared.select("half"), "half").select("line_key").distinct())
-    texts = _join_small(_lines(docs, settings).select("line_key", "ws"), candidates, ["line_key"], "left_semi",
+    texts = _join_small(_lines(docs, settings.least_words).select("line_key", "ws"), candidates, ["line_key"], "left_semi",
                         settings.broadcast_rows).dropDuplicates(["line_key"])
     texts = cut_lineage(texts.join(firsts.select("line_key", "first"), "line_key"))
 

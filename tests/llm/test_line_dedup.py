@@ -25,9 +25,9 @@ def expected(rows: list[tuple]) -> dict[int, list[int]]:
     for doc_id, text, *_ in sorted(rows):
         for i, line in enumerate(text.split("\n")):
             ws = WORD.findall(line)
-            if len(ws) < 5:
+            if not ws:
                 continue
-            if any(alike(ws, other) for other in seen):
+            if any(ws == other or min(len(ws), len(other)) >= 5 and alike(ws, other) for other in seen):
                 gone.setdefault(doc_id, []).append(i)
             seen.append(ws)
     return gone
@@ -37,7 +37,7 @@ def expected(rows: list[tuple]) -> dict[int, list[int]]:
 @pytest.mark.parametrize(("n_words", "longest"), [(20, 12), (3, 8), (2, 12)])
 def test_removed_lines_match_brute_force(spark, n_words, longest):
     rng = random.Random(n_words)
-    lines = [sentence(rng, rng.randint(3, longest), [f"w{i}" for i in range(n_words)]) for _ in range(150)]
+    lines = [sentence(rng, rng.randint(1, longest), [f"w{i}" for i in range(n_words)]) for _ in range(150)]
     for line in lines[:60]:  # one word changed, added or left out
         ws = line.split()
         at = rng.randrange(len(ws))
@@ -52,11 +52,16 @@ def test_texts_keep_their_other_lines(spark):
     docs = documents(spark, [(1, "a line of exactly six words\nshort\n\nshort", "en", "web"),
                              (2, "before\na line of just six words\nafter\n", "en", "web")])
     assert [r.text for r in L.remove_repeated_lines(docs).orderBy("doc_id").collect()] == [
-        "a line of exactly six words\nshort\n\nshort", "before\nafter\n"]
+        "a line of exactly six words\nshort\n", "before\nafter\n"]
     shuffled = L.remove_repeated_lines(docs, L.LineSettings(broadcast_rows=0))
     assert as_rows(shuffled) == as_rows(L.remove_repeated_lines(docs))
 
 
+def test_short_lines_go_only_if_all_their_words_repeat(spark):
+    docs = documents(spark, [(1, "Home\nAbout us\nTerms of use", "en", "web"), (2, "Home\n\nAbout them\n Terms  of use ", "en", "web")])
+    assert [tuple(r) for r in L.repeated_lines(docs).select("doc_id", "lines").collect()] == [(2, [0, 3])]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     left = L.remove_repeated_lines(docs)
