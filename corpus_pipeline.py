@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import line_dedup, mixing, pieces, quality_rules, simhash
-from marquee.llm.common import read_table
+from marquee.llm.common import WORD_PATTERN, read_table
 from marquee.llm.queries import tokenizer_model
 from marquee.session import cut_lineage
 
@@ -21,8 +21,9 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that an earlier document or line already said."""
-    return line_dedup.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Take out lines that an earlier document or line already said, and documents left without words."""
+    left = line_dedup.remove_repeated_lines(docs).where(F.col("text").rlike(WORD_PATTERN))
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

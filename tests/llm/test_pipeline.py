@@ -42,6 +42,13 @@ def test_every_stage_takes_effect(spark, folder):
     assert len(kept["tokens"]) == len(kept["source mix"]) and all(r.ids[-1] == 2 for r in kept["tokens"])
 
 
+def test_copies_leave_no_scraps(spark, folder):
+    text = "Contents\nthe harbour lantern was lit again at dusk\n\nThe end."
+    docs = documents(spark, [(1, text, "en", "web"), (2, text, "en", "web"), (3, f"{text}\nNotes", "en", "web")])
+    left = corpus_pipeline.remove_repeated_lines(spark, docs, folder)
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(1, text), (3, "\nNotes")}
+
+
 def test_no_documents(spark, folder, scratch_dir):
     empty = f"{scratch_dir}/empty"
     for name in ("documents", "labels"):
