@@ -62,14 +62,24 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
                         private_data.listed(F.col("spans")).alias("spans"))
 
 
+def page_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """(page_id, bad) for the pages whose document has a quality label.
+
+    The last part of a page's path is the id of the document that it holds, as in ``/en/7817.html``.
+    """
+    _, path = url_filter.host_and_path(F.col("url"))
+    held = pages.select("page_id", F.regexp_extract(path, r"/([0-9]+)(?:\.html|/)?$", 1).try_cast("long").alias("doc_id"))
+    return held.join(labels.where("quality is not null"), "doc_id").select("page_id", (F.col("quality") == 0).alias("bad"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by listed rules, else by its path template.
 
-    A page and the document extracted from it share their id, so document quality labels the pages.
+    The quality of the documents that pages hold labels the pages.
     """
-    labels = read_table(spark, folder, "labels").where("quality is not null").select(
-        F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("bad"))
-    return url_filter.judge_urls(read_table(spark, folder, "pages"), labels, block=["net/", "example.com/de/"],
+    pages = read_table(spark, folder, "pages")
+    labels = page_labels(pages, read_table(spark, folder, "labels"))
+    return url_filter.judge_urls(pages, labels, block=["net/", "example.com/de/"],
                                  allow=["example.net/en/", "org/fr/"])
 
 

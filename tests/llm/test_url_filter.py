@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from marquee.llm import url_filter as U
+from marquee.llm.queries import page_labels
 
 BLOCK, ALLOW = ["net/", "example.com/de/"], ["example.net/en/", "org/fr/"]
 URLS = [None, "", "no scheme", "http://EXAMPLE.com/de/x?q=1", "http://a.example.com/de", "https://example.net/en/1#top",
@@ -55,6 +56,14 @@ def test_templates_learn_which_branches_are_bad(spark):
     assert all((r.verdict == "block") == r.template.startswith("/ads") for r in got)
 
 
+def test_pages_take_the_labels_of_the_documents_they_hold(spark):
+    urls = ["http://a.example/en/11?page=2", "http://a.example/en/12.html", "http://a.example/de/13/#top", "http://a.example/en/about",
+            "http://a.example/en/99999999999999999999", None, "http://a.example/en/14"]
+    pages = spark.createDataFrame(list(enumerate(urls, 11)), "page_id long, url string")
+    labels = spark.createDataFrame([(11, 0), (12, 1), (13, 0), (14, None), (15, 0), (16, 0)], "doc_id long, quality int")
+    assert sorted(map(tuple, page_labels(pages, labels).collect())) == [(11, True), (12, False), (13, True)]
+
+
 def test_repeated_rows_labels_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "a://b/c"), (1, "a://b/c"), (None, "a://b/c"), (2, None)], "page_id long, url string")
     labels = spark.createDataFrame([(1, True), (1, False), (None, True), (2, None)], "page_id long, bad boolean")
