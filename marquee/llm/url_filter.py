@@ -1,7 +1,8 @@
 """URL verdicts from listed rules and from a tree of path templates per host.
 
-Paths of a host form a tree of segments. Segments that rarely repeat under their parent are variable and become
-wildcards, which leaves templates such as ``/en/*``. Templates below one parent whose labels don't differ
+Paths of a host form a tree of segments. A segment stays literal if the labels below it are many, or differ
+significantly from those of its parent; the others become wildcards, which leaves templates such as
+``/ads/*``. Neither depends on how many urls the parent has. Templates below one parent whose labels don't differ
 significantly are merged into one branch. A branch is rejected when its labelled share of bad
 pages, smoothed towards that of the host and of all pages, reaches a limit. Listed rules go first.
 """
@@ -22,14 +23,13 @@ WILDCARD = "*"
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """A segment stays literal from ``least_rows`` urls and ``least_share`` of its parent's urls on.
-    Below ``depth`` segments, the rest of a path is one segment. ``smoothing`` is the number of
+    """A segment stays literal from ``many_labels`` labels on, and from ``few_labels`` on if they
+    differ from its parent's. ``smoothing`` is the number of
     assumed labels at a parent's share; ``limit`` is the smoothed bad share that rejects;
     ``distance`` is the number of standard errors within which branches are alike."""
 
-    least_rows: int = 3
-    least_share: float = 0.02
-    depth: int = 6
+    few_labels: int = 3
+    many_labels: int = 30
     smoothing: float = 10.0
     limit: float = 0.5
     distance: float = 2.0
@@ -53,28 +53,44 @@ def rule_for(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return fitting
 
 
+def _alike(rate: Column, settings: TemplateSettings) -> Column:
+    """True if the share of ``bad`` in ``n`` labels doesn't differ significantly from a rate."""
+    n = F.greatest("n", F.lit(1))
+    return F.abs(F.col("bad") / n - rate) <= settings.distance * F.sqrt(rate * (1 - rate) / n)
+
+
 def path_templates(paths: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
-    """(host, path, parent, template) for the distinct (host, path, n) rows of ``paths``."""
-    parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    tail = F.slice(parts, settings.depth + 1, F.greatest(F.size(parts) - settings.depth, F.lit(0)))
-    folded = F.when(F.size(parts) <= settings.depth, parts).otherwise(
-        F.concat(F.slice(parts, 1, settings.depth), F.array(F.array_join(tail, "/"))))
-    tree = cut_lineage(paths.select("host", "path", "n", folded.alias("parts"), F.lit("").alias("parent"),
-                                    F.lit("").alias("template")))
-    depth = tree.agg(F.max(F.size("parts"))).collect()[0][0] or 0
-    for level in range(depth):
+    """(host, path, parent, template) for distinct (host, path) rows with their labels (n, bad)."""
+    tree = cut_lineage(paths.select("host", "path", "n", "bad", F.filter(F.split("path", "/"), lambda s: s != "").alias("parts"),
+                                    F.lit("").alias("parent"), F.lit("").alias("template")))
+    level = 0
+    while True:
         segment = F.get("parts", F.lit(level))
-        counts = tree.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(F.sum("n").alias("n"))
-        of_parent = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
+        counts = tree.where(segment.isNotNull() & (F.col("n") > 0)).groupBy("host", "template", segment.alias("segment")).agg(
+            F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+        of_parent = cut_lineage(counts.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
+                                .where(F.col("all_n") >= settings.few_labels))
+        if of_parent.isEmpty():
+            break
+        rate = (F.col("all_bad") + 1) / (F.col("all_n") + 2)
         literal = counts.join(of_parent, ["host", "template"]).where(
-            (F.col("n") >= settings.least_rows) & (F.col("n") >= settings.least_share * F.col("total"))).select(
+            (F.col("n") >= settings.few_labels) & ((F.col("n") >= settings.many_labels) | ~_alike(rate, settings))).select(
             "host", "template", "segment", F.lit(True).alias("literal"))
         grown = tree.withColumn("segment", segment).join(literal, ["host", "template", "segment"], "left")
         name = F.concat("template", F.lit("/"), F.when(F.col("literal"), F.col("segment")).otherwise(WILDCARD))
         tree = cut_lineage(grown.select(
-            "host", "path", "n", "parts", F.when(F.col("segment").isNull(), F.col("parent")).otherwise(F.col("template")).alias("parent"),
+            "host", "path", "n", "bad", "parts",
+            F.when(F.col("segment").isNull(), F.col("parent")).otherwise(F.col("template")).alias("parent"),
             F.when(F.col("segment").isNull(), F.col("template")).otherwise(name).alias("template")))
-    return tree.select("host", "path", "parent", "template")
+        level += 1
+    # No segment further down has the labels to stay literal.
+    left = F.size("parts") - level
+
+    def wildcards(n: Column) -> Column:
+        return F.concat("template", F.repeat(F.lit(f"/{WILDCARD}"), n))
+
+    return tree.select("host", "path", F.when(left > 0, wildcards(left - 1)).otherwise(F.col("parent")).alias("parent"),
+                       F.when(left > 0, wildcards(left)).otherwise(F.col("template")).alias("template"))
 
 
 def template_verdicts(templates: DataFrame, labelled: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
@@ -90,10 +106,8 @@ def template_verdicts(templates: DataFrame, labelled: DataFrame, settings: Templ
     hosts = branches.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad")).join(F.broadcast(total))
     siblings = branches.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
     rate = smoothed(F.col("all_bad"), F.col("all_n"), F.col("overall"))
-    error = F.sqrt(rate * (1 - rate) / F.greatest("n", F.lit(1)))
-    alike = F.abs(F.col("bad") / F.greatest("n", F.lit(1)) - rate) <= settings.distance * error
     compared = branches.join(siblings, ["host", "parent"]).join(hosts, "host").withColumn(
-        "branch", F.when((F.col("n") == 0) | alike, WILDCARD).otherwise(F.col("template")))
+        "branch", F.when((F.col("n") == 0) | _alike(rate, settings), WILDCARD).otherwise(F.col("template")))
     merged = compared.groupBy("host", "parent", "branch").agg(
         F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.first("host_n").alias("host_n"),
         F.first("host_bad").alias("host_bad"), F.first("overall").alias("overall"))
@@ -113,9 +127,9 @@ def judge_urls(pages: DataFrame, labels: DataFrame, block: Sequence[str], allow:
     """
     host, path = host_and_path(F.col("url"))
     urls = cut_lineage(pages.select("page_id", host.alias("host"), path.alias("path")))
-    paths = urls.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
     bad = labels.groupBy("page_id").agg(F.max(F.col("bad").cast("long")).alias("bad"))
     labelled = urls.join(bad, "page_id").groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
+    paths = urls.select("host", "path").distinct().join(labelled, ["host", "path"], "left").na.fill(0, ["n", "bad"])
     templates = path_templates(paths, settings)
     verdicts = templates.join(template_verdicts(templates, labelled, settings), ["host", "template"]).drop("parent")
     rule = rule_for(F.col("host"), F.col("path"), [*block, *allow])

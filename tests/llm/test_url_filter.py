@@ -56,6 +56,24 @@ def test_templates_learn_which_branches_are_bad(spark):
     assert all((r.verdict == "block") == r.template.startswith("/ads") for r in got)
 
 
+def test_a_bad_section_is_blocked_on_hosts_of_any_size(spark):
+    rows = [(i, f"http://small.example/{'ads' if i < 40 else 'news'}/{i}") for i in range(200)]
+    rows += [(1000 + i, f"http://large.example/{'ads' if i < 40 else f'part{i % 60}'}/{i}") for i in range(6000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    labels = spark.createDataFrame([(i, i % 1000 < 40 and i < 1040) for i, _ in rows[::2]], "page_id long, bad boolean")
+    got = U.judge_urls(pages, labels, [], []).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {*range(40), *range(1000, 1040)}
+
+
+def test_deep_sections_have_their_own_verdicts(spark):
+    rows = [(i, f"http://deep.example/a/b/c/d/e/f/g/{'ads' if i % 3 == 0 else 'news'}/{i}") for i in range(300)]
+    rows.append((300, "http://deep.example" + "/x" * 2000))
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    labels = spark.createDataFrame([(i, i % 3 == 0) for i in range(300)], "page_id long, bad boolean")
+    got = {r.page_id: r.verdict for r in U.judge_urls(pages, labels, [], []).collect()}
+    assert got == {i: "block" if i % 3 == 0 and i < 300 else "allow" for i in range(301)}
+
+
 def test_pages_take_the_labels_of_the_documents_they_hold(spark):
     urls = ["http://a.example/en/11?page=2", "http://a.example/en/12.html", "http://a.example/de/13/#top", "http://a.example/en/about",
             "http://a.example/en/99999999999999999999", None, "http://a.example/en/14"]
