@@ -32,6 +32,14 @@ def mod97(code: str) -> bool:
     return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+#: Characters of an account number by country.
+ACCOUNT_LENGTHS = {code[:2]: int(code[2:]) for code in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 "
+    "FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 "
+    "LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 "
+    "SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30").split()}
+
+
 def _digits(match: str) -> str:
     return NOT_DIGITS.sub("", match)
 
@@ -46,6 +54,31 @@ class Kind:
     score: float
     context: re.Pattern[str]
 
+    def found(self, text: str) -> Iterator[tuple[int, int]]:
+        return (match.span() for match in self.pattern.finditer(text) if self.check(match.group()))
+
+
+class AccountKind(Kind):
+    """Account numbers, whose pattern also takes in capitals and digits that follow a space.
+
+    The number ends at the length of its country or, failing that, where the pattern ends.
+    """
+
+    def found(self, text: str) -> Iterator[tuple[int, int]]:
+        last = 0
+        for match in self.pattern.finditer(text):
+            start, run = match.start(), match[1]
+            if start < last:
+                continue
+            places = [i for i, c in enumerate(run, 1) if c != " "]
+            length = ACCOUNT_LENGTHS.get(run[:2], len(places))
+            ends = [places[length - 1]] if length <= len(places) else []
+            for end in (*ends, len(run)):
+                if run[end:end + 1] in ("", " ") and self.check(run[:end]):
+                    last = start + end
+                    yield start, last
+                    break
+
 
 def _words(*stems: str) -> re.Pattern[str]:
     return re.compile(r"\b(?:" + "|".join(stems) + ")", re.IGNORECASE)
@@ -65,7 +98,7 @@ KINDS = (
          lambda m: 14 <= len(d := _digits(m)) <= 19 and luhn(d), 0.8, _words("card", "visa", "credit", "pay", "carte", "karte", "tarjeta")),
     Kind("phone", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
          lambda m: 10 <= len(_digits(m)) <= 15, 0.7, _words("phone", "tel", "call", "mobile", "fax", "whatsapp")),
-    Kind("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"),
+    AccountKind("iban", re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])))"),
          mod97, 0.9, _words("iban", "account", "bank", "konto", "compte", "cuenta")),
     Kind("ssn", re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"),
          lambda m: True, 0.4, _words("ssn", "social security", "social-security")),
@@ -98,10 +131,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """
     spans = [("email", s, e, _scored(text, s, e, 0.9, EMAIL_CONTEXT)) for s, e in _emails(text)] if "@" in text else []
     for kind in KINDS:
-        for match in kind.pattern.finditer(text):
-            if not kind.check(match.group()):
-                continue
-            start, end = match.span()
+        for start, end in kind.found(text):
             score = _scored(text, start, end, kind.score, kind.context)
             if kind.name in BASE_KINDS or score >= THRESHOLD and not any(s < end and start < e for _, s, e, _ in spans):
                 spans.append((kind.name, start, end, score))

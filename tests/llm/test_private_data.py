@@ -45,8 +45,16 @@ def test_checks_and_context_decide_further_kinds():
     assert P.find_spans("order 219-09-9999 has shipped") == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    for text, numbers in ((f"{german} BIC: X", [german]), (f"IBAN {german} BIC COBADEFFXXX", [german]), (f"{british} A note", [british]),
+                          (f"REF AB12 {german}", [german]), (f"DE89 3704 0044 0532 0130 00 {british} B", ["DE89 3704 0044 0532 0130 00", british]),
+                          (f"{german}12 A", [])):
+        assert [text[s:e] for kind, s, e, _ in P.find_spans(text) if kind == "iban"] == numbers, text
+
+
 def test_long_texts_take_linear_time():
-    for bit in ("1", "a@", "1.", "+1 ", "a.", "AA11", "1 ", "-"):
+    for bit in ("1", "a@", "1.", "+1 ", "a.", "AA11", "AA11 ", "1 ", "-"):
         P.find_spans(bit * 200_000)
 
 
