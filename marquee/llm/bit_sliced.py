@@ -9,6 +9,7 @@ Queries meet the blocks in chunks, so memory depends on the sizes of block and c
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -105,13 +106,19 @@ class SlicedBlock:
 def quantise(vectors: DataFrame, scale: float = 64.0) -> DataFrame:
     """(vec_id, values) with components ``floor(scale * x)``.
 
-    Vectors that are null or hold null, non-finite or, after scaling, 2^24 and larger components are
-    left out, and so are rows without an id.
+    Vectors that are null or hold null or non-finite components are left out, and so are rows without
+    an id. A finite component that reaches 2^24 after scaling is an error.
     """
     def usable(x: Column) -> Column:
-        return F.coalesce(F.abs(x.cast("double") * scale) < MOST, F.lit(False)) & ~F.isnan(x)
+        return F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False)) & ~F.isnan(x)
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error(F.lit(f"a vector has a component of {MOST / scale:g} or more, too large for 64-bit scores"))
+        return F.when(F.abs(scaled) < MOST, F.floor(scaled).cast("int")).otherwise(too_large.cast("int"))
+
     return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall("embedding", usable)).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("values"))
+        "vec_id", F.transform("embedding", whole).alias("values"))
 
 
 def _packed(rows: DataFrame, per_group: int, name: str) -> tuple[DataFrame, int]:

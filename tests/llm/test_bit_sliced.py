@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm import bit_sliced as B
@@ -35,6 +36,12 @@ def test_best_scores_match_brute_force(spark):
         assert sorted(map(tuple, B.top_scores(vectors(spark, rows), F.col("vec_id") % 5 == 0, 20, settings).collect())) == expected(rows, 20)
 
 
+def test_too_large_components_are_an_error(spark):
+    rows = [(5, [1.0, 2.0]), (6, [300_000.0, 0.5])]
+    with pytest.raises(Exception, match="too large for 64-bit scores"):
+        B.top_scores(vectors(spark, rows), F.col("vec_id") % 5 == 0).collect()
+
+
 def test_few_rows_and_missing_ids(spark):
     rows = [(5, [1.0, 2.0]), (6, [0.5, 0.5]), (None, [1.0, 1.0])]
     table = vectors(spark, rows)
