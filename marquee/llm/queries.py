@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (bit_sliced, line_dedup, mixing, pieces, private_data, quality_rules, sharding, simhash,
-                         toxicity, url_filter)
+from marquee.llm import (bit_sliced, filter_audit, line_dedup, manifest, mixing, pieces, private_data, quality_rules,
+                         sharding, simhash, token_counts, toxicity, url_filter)
 from marquee.llm.common import read_table
 
 
@@ -106,3 +107,46 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(*toxicity.sample_labelled(docs, labels))
     return toxicity.score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and byte-level tokens of every document, and whether it exceeds a context of 512 tokens."""
+    spec = tokenizer_model(name="byte_bpe_50k.json").decode()
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), spec).withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in the Merkle manifest of the corpus, and whether its proof still holds.
+
+    A third of the documents, chosen by id, is shown to the proof with its text in lower case, as a
+    careless clean-up would leave it; those whose text had capitals must fail.
+    """
+    docs = read_table(spark, folder, "documents")
+
+    def digest(text: Column) -> Column:
+        return manifest.row_digest(*map(F.col, ["doc_id", "source", "lang", "n_chars"]), text)
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    rows = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("group"), digest(F.col("text")).alias("digest"),
+                       F.when(changed, digest(lowered)).alias("changed"))
+    proved = manifest.prove(manifest.build_manifest(rows))
+    shown = F.coalesce("item.changed", "item.digest")
+    return proved.select(
+        F.col("item.id").alias("doc_id"), F.col("item.digest").alias("leaf"), "subroot", "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"), manifest.fold(shown, F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source in every order, with the good and toxic documents lost.
+
+    The filters are A few words, B repetition, C capitals, D symbols and E copies.
+    """
+    failed = filter_audit.failed_filters(read_table(spark, folder, "documents"))
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"),
+                                                                       F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = failed.join(labels, "doc_id", "left").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), "good", "toxic",
+        *[F.col(name).alias(letter) for letter, name in zip("ABCDE", ["few_words", "repetitive", "capitals", "symbols", "copied"])])
+    return filter_audit.audit_filters(rows, list("ABCDE"), ["good", "toxic"])
