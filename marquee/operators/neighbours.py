@@ -8,25 +8,21 @@ excluded title. Results are exact.
 How it scales
 -------------
 The catalogue is first folded into *entries*: distinct (title_id, rating, cast) with a
-multiplicity, so repeated rows cost nothing extra. Both sides are then turned into postings
-(key, entry) and joined on the key, where a key is a sorted sub-multiset of names.
+multiplicity, so repeated rows cost nothing extra. A cast becomes a sorted set of tokens, one for each
+name and occurrence, and every token is a key under which the entry is listed. Queries meet the entries
+of their keys, and a pair is formed only under the first token that both share, so each pair is formed once
+and the ranking keeps ``k`` rows a query in each task before anything is shuffled again.
 
 A plain join on single names is quadratic in the number of films sharing a name: a name on
-a third of all films would pair every such film with every other. Keys whose posting list
-is longer than ``hot_threshold`` entries are therefore *hot*, and a hot key is joined only
-through its first ``k + 1`` distinct titles. That is exact because every film sharing a key
-``K`` with a query has overlap >= |K|: when all sorted prefixes of the true intersection ``I``
-of a neighbour are hot, ``I`` itself is a hot key and every title before the neighbour in its
-posting list outranks it, so a neighbour beyond the first ``k + 1`` titles cannot be in the top
-``k``. Films reached only through hot keys are found one level deeper, on keys extended by one
-more name, and the search stops at the first level without hot keys. Each query therefore
-meets at most ``hot_threshold`` entries per key, whatever the skew of the data.
-
-Hot keys are counted once per level (a small action); the sets are broadcast when their
-checked count is small and shuffled otherwise. When no key is hot the search is a single
-name join whose overlaps come straight out of the aggregation. When some are, the levels'
-postings are cached while the search runs and the finished candidates are written to the
-shared checkpoint folder (``spark.checkpoint.dir``).
+a third of all films would pair every such film with every other. Keys with more than ``wide`` entries
+therefore list only those of their first ``k + 1`` titles, and lead on to longer keys, of one
+more token each, until no key is wide. That is exact because all titles listed under a key share all of its
+tokens with the query: a film whose shared tokens are themselves a wide key, and which is not among the first titles, is
+outranked by all of them. Every other film is found under a longer key. Keys never get longer than the
+longest cast, so the search ends by itself.
+
+Many queries may still share a key, as when a third of all requests name one person. The join
+of queries and entries divides such keys (see ``marquee.operators.joins``).
 """
 
 from __future__ import annotations
@@ -37,168 +33,113 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import cut_lineage, persist
+from marquee.operators.joins import balanced_join, key_counts
+from marquee.session import cut_lineage
 
 ENTRY_COLUMNS = ["ekey", "title_id", "rating", "mult"]
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    k: int = 10
-    hot_threshold: int = 1000
-    max_levels: int = 12
-    broadcast_keys: int = 200_000
-
+    """``k`` places per query; ``wide`` is the number of entries above which a key leads on to longer ones."""
 
-def name_counts(names: Column) -> Column:
-    """map<name, occurrences> of a name list; NULL names are ignored."""
-    clean = F.filter(names, lambda x: x.isNotNull())
-    distinct = F.array_distinct(clean)
-    return F.map_from_arrays(
-        distinct, F.transform(distinct, lambda n: F.size(F.filter(clean, lambda x: x == n))))
+    k: int = 10
+    wide: int = 1000
 
 
-def occurrence_tokens(names: Column) -> Column:
-    """Each name tagged with its occurrence number: [a, b, a] -> [a#1, b#1, a#2].
+def name_tokens(names: Column) -> Column:
+    """A sorted 64-bit hash for each name and its occurrence number, as in a#1, a#2, b#1 for [a, b, a].
 
-    The multiset intersection of two name lists is then the plain set intersection of their
-    tokens, so a pair's overlap is one native ``array_intersect`` instead of a per-name loop.
+    The multiset intersection of two name lists is then the plain set intersection of their tokens.
     """
     clean = F.filter(names, lambda x: x.isNotNull())
-    return F.transform(clean, lambda n, i: F.concat(
-        n, F.lit("\u0001"), (F.size(F.filter(F.slice(clean, 1, i + 1), lambda y: y == n))).cast("string")))
-
+    return F.array_sort(F.transform(clean, lambda n, i: F.xxhash64(
+        n, F.size(F.filter(F.slice(clean, 1, i + 1), lambda y: y == n)))))
 
-def token_overlap(left: Column, right: Column) -> Column:
-    return F.size(F.array_intersect(left, right))
 
-
-def catalogue_entries(catalogue: DataFrame, names: Callable[[Column], Column]) -> DataFrame:
-    """Fold catalogue rows into entries: (ekey, title_id, rating, cast_raw, names, mult).
+def catalogue_entries(catalogue: DataFrame, names: Callable[[Column], Column], copies: str | None = None) -> DataFrame:
+    """Fold catalogue rows into entries: (ekey, title_id, rating, cast_raw, mult, tokens), stored for reuse.
 
     Identical rows behave identically in every ranking, so they are kept once with a count.
-    ``names`` turns the cast text into the name list; it runs after the fold, once per entry.
+    ``names`` turns the cast text into the name list behind the tokens; ``copies`` names a column of
+    the catalogue that says how many rows each one stands for.
     ``ekey`` is a 64-bit hash of the row; the title id and rating travel with it, so two
     entries can only be confused when they share title, rating and a 64-bit hash.
     """
-    grouped = catalogue.groupBy("title_id", "rating", "cast_raw").agg(F.count(F.lit(1)).alias("mult"))
-    return grouped.select(
-        F.xxhash64("title_id", "rating", "cast_raw").alias("ekey"),
-        "title_id", "rating", "cast_raw", names(F.col("cast_raw")).alias("names"),
-        F.col("mult").cast("bigint").alias("mult"))
-
+    grouped = catalogue.groupBy("title_id", "rating", "cast_raw").agg(F.sum(F.col(copies) if copies else F.lit(1)).alias("mult"))
+    return cut_lineage(grouped.select(F.xxhash64("title_id", "rating", "cast_raw").alias("ekey"), "title_id", "rating", "cast_raw",
+                                      F.col("mult").cast("bigint").alias("mult"), name_tokens(names(F.col("cast_raw"))).alias("tokens")))
 
-E_KEEP = ENTRY_COLUMNS + ["etok"]
-Q_KEEP = ["qid", "exclude", "qtok"]
 
+def first_keys(rows: DataFrame, *columns: str) -> DataFrame:
+    """The given columns once for each token of a row, as a key that holds that one token."""
+    return rows.select(*columns, "tokens", F.explode("tokens").alias("key")).withColumn("held", F.array("key"))
 
-def _level_one_entries(entries: DataFrame) -> DataFrame:
-    counts = entries.select(*ENTRY_COLUMNS, name_counts(F.col("names")).alias("emap"),
-                            occurrence_tokens(F.col("names")).alias("etok"))
-    return (counts.select(*E_KEEP, "emap", F.explode(F.map_keys("emap")).alias("_n"))
-            .select(*E_KEEP, "emap", "_n", F.array("_n").alias("key")))
 
+def _longer_keys(rows: DataFrame) -> DataFrame:
+    """Every row once for each later token added to its key; ``key`` is a hash of the tokens held."""
+    later = F.filter("tokens", lambda t: t > F.element_at("held", -1))
+    return rows.withColumn("_t", F.explode(later)).withColumn("held", F.concat("held", F.array("_t"))).drop("_t").withColumn(
+        "key", F.xxhash64("held"))
 
-def _level_one_queries(queries: DataFrame) -> DataFrame:
-    counts = queries.select("qid", "exclude", name_counts(F.col("names")).alias("qmap"),
-                            occurrence_tokens(F.col("names")).alias("qtok"))
-    return (counts.select(*Q_KEEP, "qmap", F.explode(F.map_keys("qmap")).alias("_n"))
-            .select(*Q_KEEP, "qmap", "_n", F.array("_n").alias("key")))
 
+def _first_titles(rows: DataFrame, k: int) -> DataFrame:
+    """The rows of each key's first ``k + 1`` titles.
 
-def _extend(rows: DataFrame, map_col: str, keep: list[str]) -> DataFrame:
-    """Keys one name longer: append a name not before the key's last one, within its count."""
-    ext = rows.select(*keep, map_col, "key", F.explode(F.map_keys(map_col)).alias("x"))
-    used = F.size(F.filter(F.col("key"), lambda y: y == F.col("x")))
-    ok = (F.col("x") >= F.element_at("key", -1)) & (used < F.element_at(F.col(map_col), F.col("x")))
-    return ext.where(ok).select(*keep, map_col, F.concat("key", F.array("x")).alias("key"))
+    The rank filter lets Spark cut every key down inside each task before the
+    shuffle, so a key on millions of films sends only a few rows per task.
+    """
+    w = Window.partitionBy("key").orderBy("title_id")
+    return rows.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k + 1).drop("_r")
 
 
-def _semi(rows: DataFrame, keys: DataFrame, n_keys: int, settings: SearchSettings, how: str) -> DataFrame:
-    side = F.broadcast(keys) if n_keys <= settings.broadcast_keys else keys
-    return rows.join(side, "key", how)
+def _bounded(listed: DataFrame, counts: DataFrame, settings: SearchSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The entries under each key, of wide keys only those of the first titles; their counts; the wide keys."""
+    is_wide = F.col("b") > settings.wide
+    wide = counts.where(is_wide).select("key")
+    rows = listed.join(wide, "key", "left_anti").withColumn("is_wide", F.lit(False)).union(
+        _first_titles(listed.join(wide, "key", "left_semi"), settings.k).withColumn("is_wide", F.lit(True)))
+    return rows, counts.withColumn("b", F.when(is_wide, settings.k + 1).otherwise(F.col("b"))), wide
 
 
-def _prefix(rows: DataFrame, k: int) -> DataFrame:
-    """Postings of each key whose title is among the key's first ``k + 1`` distinct titles.
+def overlaps(asked: DataFrame, listed: DataFrame, counts: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
+    """(qid, ekey, title_id, rating, mult, overlap) for queries and entries under each key of both.
 
-    The rank filter lets Spark cut every key to its prefix inside each map task before the
-    shuffle, so a key on millions of films sends only a few rows per task.
+    ``wanted`` tests the tokens that a pair shares; ``counts`` has the rows of each side for every
+    key (see ``marquee.operators.joins``). The excluded title is left out.
     """
-    w = Window.partitionBy("key").orderBy("title_id")
-    return rows.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k + 1).drop("_r")
+    asked = asked.select("key", "qid", "exclude", F.col("tokens").alias("asked"))
+    pairs = balanced_join(asked, listed, "key", counts).where(F.col("exclude").isNull() | (F.col("title_id") != F.col("exclude")))
+    # As a generated row, the common tokens are found once for each pair, however often they are used.
+    common = F.explode(F.array(F.array_intersect("asked", "tokens"))).alias("common")
+    return pairs.select("qid", *ENTRY_COLUMNS, "key", "held", "is_wide", common).where(wanted(F.col("common"))).select(
+        "qid", *ENTRY_COLUMNS, F.size("common").alias("overlap"))
 
 
 def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """(qid, ekey, title_id, rating, mult, overlap) for candidate entries of each query.
 
-    ``queries`` has ``qid`` (any type), ``names`` (array of names) and ``exclude`` (a title id
-    or NULL). The candidates hold every entry that can be in a query's top ``k``, each with its
+    ``queries`` has ``qid`` (any type), ``tokens`` (see ``name_tokens``) and ``exclude`` (a title id
+    or NULL). The candidates hold every entry that can be in a query's top ``k``, once and with its
     exact overlap (> 0); the excluded title is already removed.
     """
-    e1 = _level_one_entries(entries)
-    q1 = _level_one_queries(queries)
-    df1 = e1.groupBy("_n").agg(F.count(F.lit(1)).alias("df"))
-    hot = persist(df1.where(F.col("df") > settings.hot_threshold).select(F.array("_n").alias("key")))
-    n_hot = hot.count()
-    keep_cols = ["qid", "exclude", "ekey", "title_id", "rating", "mult"]
-    allowed = F.col("exclude").isNull() | (F.col("title_id") != F.col("exclude"))
-    if n_hot == 0:
-        hot.unpersist()
-        pairs = (q1.select("qid", "exclude", "_n", F.element_at("qmap", F.col("_n")).alias("qc"))
-                 .join(e1.select(*ENTRY_COLUMNS, "_n", F.element_at("emap", F.col("_n")).alias("ec")), "_n")
-                 .where(allowed))
-        # One shuffle by request serves the per-pair sums and the per-request ranking after it.
-        return (pairs.repartition("qid").groupBy("qid", "ekey", "title_id", "rating", "mult")
-                .agg(F.sum(F.least("qc", "ec")).cast("int").alias("overlap")))
-
-    # Each level's postings are used several times (cold part, prefix, next level), so they
-    # are cached for the search; the finished candidate table is then written to the shared
-    # checkpoint folder and the caches are released before it is returned.
-    held = [hot]
-
-    def keep(df: DataFrame) -> DataFrame:
-        kept = persist(df)
-        held.append(kept)
-        return kept
-
-    found: list[DataFrame] = []
-    e_level, q_level = keep(e1.drop("_n")), keep(q1.drop("_n"))
-    level = 1
+    listed, asked = first_keys(entries, *ENTRY_COLUMNS), first_keys(queries, "qid", "exclude")
+    found, level = None, 1
     while True:
-        last = level >= settings.max_levels
-        if last:
-            bounded = e_level
-        else:
-            cold = _semi(e_level, hot, n_hot, settings, "left_anti")
-            heads = _prefix(_semi(e_level, hot, n_hot, settings, "left_semi"), settings.k)
-            bounded = cold.unionByName(heads)
-        hits = (q_level.join(bounded, "key").where(allowed)
-                .select(*keep_cols, token_overlap(F.col("qtok"), F.col("etok")).alias("overlap")))
-        found.append(hits)
-        if last:
-            break
-        e_next = keep(_extend(_semi(e_level, hot, n_hot, settings, "left_semi"), "emap", E_KEEP))
-        q_next = keep(_extend(_semi(q_level, hot, n_hot, settings, "left_semi"), "qmap", Q_KEEP))
-        df_next = e_next.groupBy("key").agg(F.count(F.lit(1)).alias("df"))
-        hot = keep(df_next.where(F.col("df") > settings.hot_threshold).select("key"))
-        n_hot = hot.count()
+        bounded, counts, wide = _bounded(listed, cut_lineage(key_counts(asked, listed, "key")), settings)
+
+        def first_met(common: Column) -> Column:
+            """True under the first key that a pair shares. Under a wide one only pairs that share nothing else count;
+            longer keys have the others."""
+            return (F.slice(common, 1, level) == F.col("held")) & (~F.col("is_wide") | (F.size(common) == level))
+
+        pairs = overlaps(asked, bounded, counts, first_met)
+        found = pairs if found is None else found.union(pairs)
+        if wide.isEmpty():
+            return found
+        listed = cut_lineage(_longer_keys(listed.join(wide, "key", "left_semi")))
+        asked = cut_lineage(_longer_keys(asked.join(wide, "key", "left_semi")))
         level += 1
-        e_level, q_level = e_next, q_next
-        if n_hot == 0:
-            # Every key at this level is cold: join all of them and stop.
-            hits = (q_level.join(e_level, "key").where(allowed)
-                    .select(*keep_cols, token_overlap(F.col("qtok"), F.col("etok")).alias("overlap")))
-            found.append(hits)
-            break
-    union = found[0]
-    for more in found[1:]:
-        union = union.unionByName(more)
-    candidates = cut_lineage(union.groupBy("qid", "ekey", "title_id", "rating", "mult")
-                             .agg(F.max("overlap").alias("overlap")))
-    for df in held:
-        df.unpersist()
-    return candidates
 
 
 def top_neighbours(candidates: DataFrame, k: int) -> DataFrame:
@@ -237,57 +178,15 @@ def search(entries: DataFrame, queries: DataFrame, settings: SearchSettings = Se
     return top_neighbours(candidate_pairs(entries, queries, settings), settings.k)
 
 
-def minhash_keys(names: Column, bands: int, depth: int, seed: int) -> Column:
-    """Locality-sensitive keys of a name set: for each band those of its first 1, 2, ... ``depth`` min-hashes.
-
-    Two casts with Jaccard similarity s share the key of d min-hashes with probability s^d in each
-    band. An empty cast has no keys.
-    """
-    def of_cast(clean: Column) -> Column:
-        def of_band(band: Column) -> Column:
-            hashes = F.transform(F.sequence(F.lit(0), F.lit(depth - 1)), lambda i: F.array_min(
-                F.transform(clean, lambda n: F.xxhash64(n, band * depth + i + seed))))
-            return F.transform(F.array(hashes), lambda hs: F.array(
-                *[F.xxhash64(band, F.slice(hs, 1, d)) for d in range(1, depth + 1)]))[0]
-        return F.when(F.size(clean) > 0, F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), of_band))
-
-    return F.transform(F.array(F.filter(names, lambda x: x.isNotNull())), of_cast)[0]
-
+def approximate_search(entries: DataFrame, queries: DataFrame, k: int = 10, wide: int = 100) -> DataFrame:
+    """Likely top-``k`` neighbours: as ``search``, but without the longer keys.
 
-def _bucket_rows(entries: DataFrame, bands: int, depth: int, split_above: int, seed: int) -> DataFrame:
-    """Every entry once per band, under the key of the fewest min-hashes whose bucket isn't crowded.
-
-    Buckets of ``depth`` min-hashes, which hold nearly equal casts, are kept whatever their size.
-    """
-    # Hashing costs most here, so its result is written once; it is read three times below.
-    hashed = cut_lineage(entries.select(*ENTRY_COLUMNS, occurrence_tokens(F.col("names")).alias("etok"),
-                                        minhash_keys(F.col("names"), bands, depth, seed).alias("bands")))
-    banded = hashed.select(*ENTRY_COLUMNS, "etok", F.explode("bands").alias("keys"))
-    crowded = (banded.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > split_above))
-    rows = banded.select("*", F.posexplode("keys").alias("at", "key")).withColumn(
-        "shorter", F.when(F.col("at") > 0, F.get("keys", F.col("at") - 1))).drop("keys")
-    own = crowded.select("key", F.lit(True).alias("is_crowded"))
-    parent = crowded.select(F.col("key").alias("shorter"), F.lit(True).alias("is_split"))
-    return (rows.join(parent, "shorter", "left").where((F.col("at") == 0) | F.col("is_split"))
-            .join(own, "key", "left").where(F.col("is_crowded").isNull() | (F.col("at") == depth - 1))
-            .select(*ENTRY_COLUMNS, "etok", "key"))
-
-
-def approximate_search(entries: DataFrame, queries: DataFrame, k: int = 10, bands: int = 24, depth: int = 4,
-                       split_above: int = 1000, seed: int = 7) -> DataFrame:
-    """Likely top-``k`` neighbours from min-hash buckets instead of every shared name.
-
-    Candidates are all entries that share a bucket with the query; buckets of more than
-    ``split_above`` entries are divided by further min-hashes and none is cut short. Overlaps are
-    exact, only the candidate set is approximate.
+    A query meets every entry that shares a name of at most ``wide`` entries with it, and of names on more than that
+    only the first titles. Films that share nothing but such names may be missed. Overlaps are exact.
     """
-    hashed = cut_lineage(queries.select("qid", "exclude", occurrence_tokens(F.col("names")).alias("qtok"),
-                                        minhash_keys(F.col("names"), bands, depth, seed).alias("bands")))
-    asked = hashed.select("qid", "exclude", "qtok", F.explode(F.flatten("bands")).alias("key"))
-    allowed = F.col("exclude").isNull() | (F.col("title_id") != F.col("exclude"))
-    hits = (asked.join(_bucket_rows(entries, bands, depth, split_above, seed), "key").where(allowed)
-            .select("qid", "ekey", "title_id", "rating", "mult",
-                    token_overlap(F.col("qtok"), F.col("etok")).alias("overlap")))
-    cands = hits.groupBy("qid", "ekey", "title_id", "rating", "mult").agg(F.max("overlap").alias("overlap"))
-    return top_neighbours(cands, k)
+    listed, asked = first_keys(entries, *ENTRY_COLUMNS), first_keys(queries, "qid", "exclude")
+    bounded, counts, _ = _bounded(listed, cut_lineage(key_counts(asked, listed, "key")), SearchSettings(k, wide))
+    pairs = overlaps(asked, bounded, counts, lambda common: F.lit(True))
+    # Pairs come once for each name they share; equal ones have one rank, so that tasks can drop all but k before the shuffle.
+    rank = F.dense_rank().over(Window.partitionBy("qid").orderBy(F.desc("overlap"), "title_id", "rating", "ekey"))
+    return top_neighbours(pairs.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank").distinct(), k)

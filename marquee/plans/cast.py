@@ -80,7 +80,7 @@ def cast_request(spark: SparkSession, names: list[str], exclude_id: str | None =
 def request_queries(cast_queries: DataFrame, legacy: bool) -> DataFrame:
     names = legacy_request_names("cast_names") if legacy else F.coalesce(
         F.filter("cast_names", lambda x: x.isNotNull()), F.array().cast("array<string>"))
-    return cast_queries.select(F.col("request_id").alias("qid"), names.alias("names"),
+    return cast_queries.select(F.col("request_id").alias("qid"), N.name_tokens(names).alias("tokens"),
                                F.col("exclude_id").alias("exclude"))
 
 
@@ -97,7 +97,12 @@ def predict_rating_by_cast_of(movies: DataFrame, ratings: DataFrame, cast_querie
 def predict_from_catalogue(catalogue: DataFrame, cast_queries: DataFrame, legacy: bool = False,
                            settings: N.SearchSettings = N.SearchSettings()) -> DataFrame:
     """One prediction per request: mean rating of its neighbours (NULL, or 0 in legacy mode, if none)."""
-    entries = catalogue_entries_of(catalogue, legacy)
+    return predict_from_entries(catalogue_entries_of(catalogue, legacy), cast_queries, legacy, settings)
+
+
+def predict_from_entries(entries: DataFrame, cast_queries: DataFrame, legacy: bool = False,
+                         settings: N.SearchSettings = N.SearchSettings()) -> DataFrame:
+    """``predict_from_catalogue`` with the entries that a catalogue was folded into."""
     queries = request_queries(cast_queries, legacy)
     stats = N.predictions(N.search(entries, queries, settings))
     none = F.lit(0.0) if legacy else F.lit(None).cast("double")
@@ -140,7 +145,7 @@ def _backtest_inputs(entries: DataFrame, n: int | None) -> DataFrame:
 
 def _as_queries(inputs: DataFrame) -> DataFrame:
     qid = F.struct("title_id", "rating", "ekey", "weight")
-    return inputs.select(qid.alias("qid"), F.col("names"), F.col("title_id").alias("exclude"))
+    return inputs.select(qid.alias("qid"), "tokens", F.col("title_id").alias("exclude"))
 
 
 def _within(actual: Column, rating_sum: Column, n: Column, legacy: bool) -> Column:
@@ -312,19 +317,13 @@ def split_cast_names_of(movies: DataFrame) -> DataFrame:
 def cast_overlap_pairs_of(movies: DataFrame, ratings: DataFrame, cast_queries: DataFrame) -> DataFrame:
     """Every (request, catalogue row) pair sharing at least one name, with its overlap.
 
-    The output itself lists all such pairs, so this is a plain name join aggregated per pair;
-    repeated catalogue rows give repeated pairs.
+    The output itself lists all such pairs, so this is a plain name join that forms each pair under
+    the first name it shares; repeated catalogue rows give repeated pairs.
     """
     entries = entries_of(movies, ratings)
-    queries = request_queries(cast_queries, False)
-    q = queries.select("qid", "exclude", N.name_counts(F.col("names")).alias("qmap")).select(
-        "qid", "exclude", F.explode("qmap").alias("name", "qc"))
-    e = entries.select(*N.ENTRY_COLUMNS, N.name_counts(F.col("names")).alias("emap")).select(
-        *N.ENTRY_COLUMNS, F.explode("emap").alias("name", "ec"))
-    allowed = F.col("exclude").isNull() | (F.col("title_id") != F.col("exclude"))
-    pairs = (q.join(e, "name").where(allowed)
-             .groupBy("qid", "ekey", "title_id", "rating", "mult")
-             .agg(F.sum(F.least("qc", "ec")).cast("int").alias("overlap")))
+    listed = N.first_keys(entries, *N.ENTRY_COLUMNS).withColumn("is_wide", F.lit(False))
+    asked = N.first_keys(request_queries(cast_queries, False), "qid", "exclude")
+    pairs = N.overlaps(asked, listed, N.key_counts(asked, listed, "key"), lambda common: common[0] == F.col("key"))
     rows = pairs.select("*", F.explode(F.sequence(F.lit(1), F.col("mult"))).alias("_copy"))
     return rows.select(F.col("qid").alias("request_id"), "title_id",
                        F.col("rating").cast("double").alias("rating"), "overlap")
@@ -346,7 +345,7 @@ def top_cast_neighbours_of(movies: DataFrame, ratings: DataFrame,
     """For each distinct (title, cast) of the catalogue, its ten most cast-similar other films."""
     entries = entries_of(movies, ratings)
     films = _distinct_casts(entries)
-    queries = films.select("qid", P.split_cast("cast_raw").alias("names"), F.col("title_id").alias("exclude"))
+    queries = films.select("qid", N.name_tokens(P.split_cast("cast_raw")).alias("tokens"), F.col("title_id").alias("exclude"))
     rows = N.neighbour_rows(N.search(entries, queries, settings))
     found = rows.select("qid", "rank", F.col("title_id").alias("neighbour_id"), "overlap",
                         F.col("rating").cast("double").alias("neighbour_rating"))
@@ -355,14 +354,14 @@ def top_cast_neighbours_of(movies: DataFrame, ratings: DataFrame,
 
 
 def approx_cast_neighbours_of(movies: DataFrame, ratings: DataFrame, k: int = K) -> DataFrame:
-    """Likely ten most cast-similar films of each catalogue film, from min-hash buckets.
+    """Likely ten most cast-similar films of each catalogue film, without the search among widely cast names.
 
-    Same output as ``top_cast_neighbours``; overlaps are exact, but a neighbour sharing
-    few names with the film may be missed.
+    Same output as ``top_cast_neighbours``; overlaps are exact, but a neighbour that shares only
+    such names with the film may be missed.
     """
     entries = entries_of(movies, ratings)
     films = _distinct_casts(entries)
-    queries = films.select("qid", P.split_cast("cast_raw").alias("names"), F.col("title_id").alias("exclude"))
+    queries = films.select("qid", N.name_tokens(P.split_cast("cast_raw")).alias("tokens"), F.col("title_id").alias("exclude"))
     rows = N.neighbour_rows(N.approximate_search(entries, queries, k=k))
     found = rows.select("qid", "rank", F.col("title_id").alias("neighbour_id"), "overlap",
                         F.col("rating").cast("double").alias("neighbour_rating"))

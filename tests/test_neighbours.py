@@ -52,7 +52,8 @@ def _frames(spark, entries, queries):
         "title_id string, rating double, cast_raw string, names array<string>, mult bigint")
     e = e.withColumn("rating", F.col("rating").cast("decimal(3,1)")).withColumn(
         "ekey", F.xxhash64("title_id", "rating", "cast_raw", F.monotonically_increasing_id()))
-    q = spark.createDataFrame(queries, "qid int, names array<string>, exclude string")
+    e = e.withColumn("tokens", N.name_tokens(F.col("names")))
+    q = spark.createDataFrame(queries, "qid int, names array<string>, exclude string").withColumn("tokens", N.name_tokens(F.col("names")))
     return e, q
 
 
@@ -61,7 +62,7 @@ def _frames(spark, entries, queries):
 def test_search_matches_brute_force(spark, seed, threshold):
     entries, queries = _random_case(seed)
     e, q = _frames(spark, entries, queries)
-    settings = N.SearchSettings(k=5, hot_threshold=threshold)
+    settings = N.SearchSettings(k=5, wide=threshold)
     got = {r.qid: (r.n_neighbours, round(float(r.rating_sum), 6))
            for r in N.predictions(N.search(e, q, settings)).collect()}
     want = {qid: v for qid, v in _brute(entries, queries, 5).items() if v[0] > 0}
@@ -71,8 +72,8 @@ def test_search_matches_brute_force(spark, seed, threshold):
 def test_no_film_is_its_own_neighbour(spark):
     entries, _ = _random_case(7)
     e, _ = _frames(spark, entries, [])
-    q = e.select(F.col("title_id").alias("qid"), "names", F.col("title_id").alias("exclude"))
-    rows = N.search(e, q, N.SearchSettings(k=10, hot_threshold=3)).collect()
+    q = e.select(F.col("title_id").alias("qid"), "tokens", F.col("title_id").alias("exclude"))
+    rows = N.search(e, q, N.SearchSettings(k=10, wide=3)).collect()
     assert rows and all(r.qid != r.title_id for r in rows)
 
 
@@ -96,17 +97,18 @@ def test_name_on_a_third_of_all_films(spark):
     entries.append(("tt99999", 5.5, ["everywhere", "actor1"], 500))  # one row copied 500 times
     queries = [(q, ["everywhere"] + rng.sample(pool, 3), None if q % 2 else f"tt{q * 3:05d}") for q in range(40)]
     e, q = _frames(spark, entries, queries)
-    assert N.SearchSettings().hot_threshold < 1100
+    assert N.SearchSettings().wide < 1100
     got = {r.qid: (r.n_neighbours, round(float(r.rating_sum), 6))
            for r in N.predictions(N.search(e, q)).collect()}
     want = {qid: v for qid, v in _brute(entries, queries, 10).items() if v[0] > 0}
     assert got == want
 
 
-def test_approximate_search_reaches_every_film_of_a_crowded_bucket(spark):
+def test_approximate_search_finds_every_film_with_a_rarer_name(spark):
     # Made-up casts: all choices of four from eight names, so each name is on half of the films.
     casts = [list(c) for c in combinations([f"name{i}" for i in range(8)], 4)]
+    casts = [[*c, *(f"own{i // 2}-{n}" for n in range(4))] for i, c in enumerate(casts)]
     e, q = _frames(spark, [(f"tt{i:03d}", 5.0, c, 1) for i, c in enumerate(casts)],
-                   [(i, c, None) for i, c in enumerate(casts)])
-    top = N.approximate_search(e, q, k=1, split_above=5).collect()
-    assert {r.qid: (r.title_id, r.overlap) for r in top} == {i: (f"tt{i:03d}", 4) for i in range(len(casts))}
+                   [(i, c, f"tt{i:03d}") for i, c in enumerate(casts)])
+    top = N.approximate_search(e, q, k=1, wide=5).collect()
+    assert {r.qid: r.title_id for r in top} == {i: f"tt{i ^ 1:03d}" for i in range(len(casts))}
