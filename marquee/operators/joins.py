@@ -14,12 +14,13 @@ def key_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.groupBy(key).agg(F.count(F.lit(1)).alias("a")).join(right.groupBy(key).agg(F.count(F.lit(1)).alias("b")), key)
 
 
-def balanced_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def balanced_lookup(rows: DataFrame, table: DataFrame, key: str, counted: DataFrame | None = None) -> DataFrame:
     """All ``rows`` with the columns of ``table``, which has each key once; null where it lacks the key.
 
-    Keys of very many rows are divided, whether the table has them or not.
+    Keys of very many rows are divided, whether the table has them or not. Where ``rows`` are costly to compute,
+    ``counted`` is a stored table with about as many of each key, so that they are computed only once.
     """
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("a")).withColumn("b", F.lit(1))
+    counts = (rows if counted is None else counted).groupBy(key).agg(F.count(F.lit(1)).alias("a")).withColumn("b", F.lit(1))
     return balanced_join(rows, table, key, counts, "left")
 
 

@@ -197,8 +197,13 @@ def backtest_catalogue(catalogue: DataFrame, n: int | None = BACKTEST_FILMS, leg
     Inputs without neighbours only add to ``n_input``, which is summed from the inputs
     themselves, so the predictions are never joined back to them.
     """
+    return backtest_entries(catalogue_entries_of(catalogue, legacy), n, legacy, settings)
+
+
+def backtest_entries(entries: DataFrame, n: int | None = BACKTEST_FILMS, legacy: bool = False,
+                     settings: N.SearchSettings | None = None) -> DataFrame:
+    """``backtest_catalogue`` with the entries that a catalogue was folded into."""
     settings = settings or N.SearchSettings(k=K)
-    entries = catalogue_entries_of(catalogue, legacy)
     inputs = _backtest_inputs(entries, n)
     stats = N.predictions(N.search(entries, _as_queries(inputs), settings))
     if legacy:  # the number 0 stands for "no prediction", so a mean of 0 counts as none

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import parsing as P
@@ -62,9 +62,9 @@ def with_reasons(rows: DataFrame, titles: DataFrame, people: DataFrame | None =
     checks: list[tuple[str, str, DataFrame]] = [("title_id", "unknown title", titles)]
     if people is not None:
         checks.append(("person_id", "unknown person", people))
-    reasons: list[Column] = []
+    given, reasons = rows, []
     for key, reason, known in checks:
-        rows = balanced_lookup(rows, known.withColumn(f"_{key}", F.lit(True)), key)
+        rows = balanced_lookup(rows, known.withColumn(f"_{key}", F.lit(True)), key, counted=given)
         reasons.append(F.when(F.col(f"_{key}").isNull(), reason))
     return rows.withColumn("reason", F.concat_ws(", ", *reasons)).withColumn(
         "reason", F.when(F.col("reason") != "", F.col("reason"))).drop(*[f"_{key}" for key, *_ in checks])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions import parsing as P
 from marquee.operators.films import parsed_ratings
 from marquee.operators.joins import balanced_join, balanced_lookup
+from marquee.session import cut_lineage
 from marquee.sources import tables
 
 
@@ -24,13 +25,16 @@ def director_actor_ratings_of(credits: DataFrame, ratings: DataFrame, people: Da
         return credits.where(F.col("category").isin(*categories)).select("title_id", F.col("person_id").alias(name)).distinct()
 
     directed = credited("director_id", "director").join(rated, "title_id")
-    joint = (balanced_join(directed, credited("actor_id", "actor", "actress"), "title_id").where("director_id <> actor_id")
-             .groupBy("director_id", "actor_id").agg(F.count(F.lit(1)).alias("n_together"), F.sum("mean").alias("together")))
-    totals = directed.groupBy("director_id").agg(F.count(F.lit(1)).alias("n"), F.sum("mean").alias("total"))
-    found = balanced_lookup(joint, totals, "director_id")
+    joint = cut_lineage(balanced_join(directed, credited("actor_id", "actor", "actress"), "title_id").where("director_id <> actor_id")
+                        .groupBy("director_id", "actor_id").agg(F.count(F.lit(1)).alias("n_together"), F.sum("mean").alias("together")))
     names = people.where(F.col("person_id").startswith("nm")).groupBy("person_id").agg(F.min("name").alias("name"))
-    for role in ("director", "actor"):
-        found = balanced_lookup(found, names.select(F.col("person_id").alias(f"{role}_id"), F.col("name").alias(role)), f"{role}_id")
+
+    def named(role: str) -> DataFrame:
+        return names.select(F.col("person_id").alias(f"{role}_id"), F.col("name").alias(role))
+
+    totals = directed.groupBy("director_id").agg(F.count(F.lit(1)).alias("n"), F.sum("mean").alias("total")).join(
+        named("director"), "director_id", "left")
+    found = balanced_lookup(balanced_lookup(joint, totals, "director_id"), named("actor"), "actor_id", counted=joint)
     n_apart = F.col("n") - F.col("n_together")
     return found.select(
         "director_id", "actor_id", "director", "actor", "n_together",

@@ -28,7 +28,7 @@ def link_cast_to_people_of(movies: DataFrame, credits: DataFrame, people: DataFr
     credited = (balanced_join(credits.select("title_id", "person_id").distinct(), persons, "person_id")
                 .groupBy("title_id", "name").agg(F.struct(*found).alias("credited")))
     namesakes = persons.groupBy("name").agg(F.struct(*found).alias("named"))
-    linked = balanced_lookup(billed.join(credited, ["title_id", "name"], "left"), namesakes, "name")
+    linked = balanced_lookup(billed.join(credited, ["title_id", "name"], "left"), namesakes, "name", counted=billed)
     best = F.coalesce("credited", "named")
     return linked.select(
         "title_id", "name", F.when(best["n"] == 1, best["id"]).alias("person_id"),

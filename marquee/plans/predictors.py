@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import parsing as P
 from marquee.operators import neighbours as N
-from marquee.operators.films import parsed_ratings, recent_us
-from marquee.session import cut_lineage
+from marquee.operators.films import rated_films, recent_us
 from marquee.sources import tables
 
 FOLDS = 5
@@ -21,13 +20,6 @@ def fold_of(title_id: Column) -> Column:
     return F.when(last.rlike("^[0-7]$"), F.floor(last.cast("int") / 2)).otherwise(FOLDS - 1).cast("int")
 
 
-def rated_films(films: DataFrame, ratings: DataFrame) -> DataFrame:
-    """``films`` with each rating of their title; ``n`` says how many equal rows each stands for. Stored."""
-    listed = films.groupBy(*films.columns).agg(F.count(F.lit(1)).alias("m"))
-    rated = parsed_ratings(ratings).groupBy("title_id", "rating").agg(F.count(F.lit(1)).alias("c"))
-    return cut_lineage(listed.join(rated, "title_id").select(*films.columns, "rating", (F.col("m") * F.col("c")).alias("n")))
-
-
 def cast_key(title_id: str = "title_id", cast_raw: str = "cast_raw") -> Column:
     return F.struct(F.col(title_id).alias("title_id"), F.xxhash64(cast_raw).alias("cast"))
 

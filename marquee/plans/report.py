@@ -1,10 +1,9 @@
 """The main report: six analyses as one long-form table of numbers.
 
 Sections, in order: top-rated people, the 100-film cast backtest, mean budget by score band,
-mean score by income band, and the budget and income regressions. Each section's wide result
-is unpivoted to (item, metric, value) rows and the six are unioned, so one action computes
-the whole report. ``write_full_report`` persists the two shared inputs (the pruned listing and
-the parsed ratings) for the run, writes the report and releases them.
+mean score by income band, and the budget and income regressions. The listing and the ratings are read once each, cut
+down to the US films and the columns in use, and joined once for the three analyses of rated films. Each section's
+wide result is unpivoted to (item, metric, value) rows and the six are unioned.
 """
 
 from __future__ import annotations
@@ -12,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions import parsing as P
+from marquee.operators import neighbours as N
+from marquee.operators.films import rated_films, recent_us, us_movies
+from marquee.operators.regression import fit_line
 from marquee.plans import bands, cast, people, regression
-from marquee.session import persist
+from marquee.session import cut_lineage
 from marquee.sources import sinks, tables
 
 REPORT_COLUMNS = ["section_order", "section", "item", "metric", "value"]
@@ -26,21 +29,33 @@ def _long(df: DataFrame, order: int, section: str, item, metrics: list[str]) ->
                        "item", "metric", "value")
 
 
+LISTING_COLUMNS = ["title_id", "year_raw", "country", "cast_raw", "score", "budget_raw", "income_raw"]
+
+
 def full_report_of(movies: DataFrame, ratings: DataFrame, credits: DataFrame, people_df: DataFrame) -> DataFrame:
+    listing = cut_lineage(us_movies(movies).select(*LISTING_COLUMNS))
+    ratings = cut_lineage(ratings.select("title_id", "rating"))
+    rated = rated_films(recent_us(listing).select(
+        "title_id", "cast_raw", P.dollar_amount("budget_raw").alias("budget"),
+        F.when(F.col("budget_raw").contains("$"), P.strip_dollar("income_raw")).alias("income")), ratings)
+
+    def line_on(amount: str) -> DataFrame:
+        pairs = rated.where(F.col(amount).isNotNull()).select(F.col(amount).alias("x"), F.col("rating").alias("y"),
+                                                              F.explode(F.sequence(F.lit(1), F.col("n"))))
+        return fit_line(pairs)
+
     everything = F.lit("all")
     parts = [
-        _long(people.top_rated_people_of(movies, ratings, credits, people_df), 1, "top_rated_people",
+        _long(people.top_rated_people_of(listing, ratings, credits, people_df), 1, "top_rated_people",
               F.col("person_id"), ["avg_rating", "n_credits"]),
-        _long(cast.backtest_cast_prediction_of(movies, ratings), 2, "backtest_cast_prediction", everything,
-              ["n_input", "n_predicted", "n_within", "share_within"]),
-        _long(bands.budget_by_score_band_of(movies), 3, "budget_by_score_band", F.col("band_order"),
+        _long(cast.backtest_entries(N.catalogue_entries(rated, P.split_cast, copies="n")), 2, "backtest_cast_prediction",
+              everything, ["n_input", "n_predicted", "n_within", "share_within"]),
+        _long(bands.budget_by_score_band_of(listing), 3, "budget_by_score_band", F.col("band_order"),
               ["n_films", "avg_budget"]),
-        _long(bands.score_by_income_band_of(movies), 4, "score_by_income_band", F.col("band_order"),
+        _long(bands.score_by_income_band_of(listing), 4, "score_by_income_band", F.col("band_order"),
               ["n_films", "avg_score"]),
-        _long(regression.rating_budget_regression_of(movies, ratings), 5, "rating_budget_regression", everything,
-              regression.LINE_COLUMNS),
-        _long(regression.rating_income_regression_of(movies, ratings), 6, "rating_income_regression", everything,
-              regression.LINE_COLUMNS),
+        _long(line_on("budget"), 5, "rating_budget_regression", everything, regression.LINE_COLUMNS),
+        _long(line_on("income"), 6, "rating_income_regression", everything, regression.LINE_COLUMNS),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -53,18 +68,10 @@ def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
                           tables.credits(spark, data_dir), tables.people(spark, data_dir))
 
 
-LISTING_COLUMNS = ["title_id", "year_raw", "country", "cast_raw", "score", "budget_raw", "income_raw"]
-
-
 def write_full_report(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
                       source_format: str = "parquet") -> None:
     """Read the four source tables with declared schemas, write the report table to ``target``."""
-    movies = persist(tables.movies(spark, source, source_format).select(*LISTING_COLUMNS))
-    ratings = persist(tables.read_table(spark, source, "ratings", source_format).select("title_id", "rating"))
-    try:
-        report = full_report_of(movies, ratings, tables.read_table(spark, source, "credits", source_format),
-                                tables.people(spark, source, source_format))
-        sinks.write_report(report, target, fmt)
-    finally:
-        movies.unpersist()
-        ratings.unpersist()
+    report = full_report_of(tables.movies(spark, source, source_format),
+                            *[tables.read_table(spark, source, name, source_format) for name in ("ratings", "credits")],
+                            tables.people(spark, source, source_format))
+    sinks.write_report(report, target, fmt)
