@@ -43,10 +43,17 @@ def test_every_stage_takes_effect(spark, folder):
 
 
 def test_copies_leave_no_scraps(spark, folder):
-    text = "Contents\nthe harbour lantern was lit again at dusk\n\nThe end."
-    docs = documents(spark, [(1, text, "en", "web"), (2, text, "en", "web"), (3, f"{text}\nNotes", "en", "web")])
-    left = corpus_pipeline.remove_repeated_lines(spark, docs, folder)
-    assert {(r.doc_id, r.text) for r in left.collect()} == {(1, text), (3, "\nNotes")}
+    rng = random.Random(23)
+    lines = [sentence(rng, 12) for _ in range(8)]
+    text = "Contents\n" + "\n".join(lines) + "\n\nThe end."
+    near = text.replace(lines[2], lines[2] + " indeed").replace("Contents", "Overview")
+    more = text + "\n" + sentence(rng, 60)
+    rows = [(1, text, "en", "web"), (2, text, "en", "web"), (3, f"{text}\nNotes", "en", "web"), (4, near, "en", "web"),
+            (5, more, "en", "web"), (6, "only nine words that no other document here has", "en", "web")]
+    docs = documents(spark, rows)
+    left = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_lines(spark, docs, folder).collect()}
+    # What is new in the fifth document stays; short documents that lost nothing do too.
+    assert left == {1: text, 5: "\n" + more.removeprefix(text + "\n"), 6: rows[5][1]}
 
 
 def test_no_documents(spark, folder, scratch_dir):
