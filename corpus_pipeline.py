@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import line_dedup, mixing, pieces, quality_rules, simhash
-from marquee.llm.common import WORD_PATTERN, read_table
+from marquee.llm.common import WORD_PATTERN, read_table, word_count
 from marquee.llm.queries import tokenizer_model
 from marquee.session import cut_lineage
 
+#: What must be left of a document that lost lines: words, and the share of its characters.
+LEAST_WORDS, LEAST_SHARE = 10, 0.25
+
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a fixed quality rule or a certified cutoff rejects."""
@@ -21,9 +24,16 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that an earlier document or line already said, and documents left without words."""
-    left = line_dedup.remove_repeated_lines(docs).where(F.col("text").rlike(WORD_PATTERN))
-    return left.withColumn("n_chars", F.length("text").cast("long"))
+    """Take out lines that an earlier document or line already said, and documents of which only scraps are left.
+
+    A document that lost lines goes if under ten words or under a quarter of its characters remain: it was a copy of others,
+    whole or with small changes. Null texts and those without words go too; the rest of the columns stays as it is.
+    """
+    sized = docs.withColumn("n_chars", F.length("text").cast("long"))
+    left = line_dedup.remove_repeated_lines(sized).where(F.col("text").rlike(WORD_PATTERN))
+    length = F.length("text").cast("long")
+    scraps = (length < F.col("n_chars")) & ((word_count(F.col("text")) < LEAST_WORDS) | (length < LEAST_SHARE * F.col("n_chars")))
+    return left.where(~scraps).withColumn("n_chars", length)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
