@@ -83,18 +83,20 @@ def grow(leaves: DataFrame) -> Forest:
 
 def _followed(path: Column, children: Column, digit: Column) -> Column:
     """The path with the children before and after the one followed."""
-    segment = F.struct(F.array_join(F.slice(children, 1, digit), "").alias("before"),
-                       F.array_join(F.slice(children, digit + 2, RUN), "").alias("after"))
+    segment = F.struct(F.unhex(F.array_join(F.slice(children, 1, digit), "")).alias("before"),
+                       F.unhex(F.array_join(F.slice(children, digit + 2, RUN), "")).alias("after"))
     return F.concat(path, F.array(segment))
 
 
-PATH_TYPE = "array<struct<before: string, after: string>>"
+#: Digests in a path are bytes, half as long as in hexadecimal.
+PATH_TYPE = "array<struct<before: binary, after: binary>>"
 
 
 def descend(forest: Forest, starts: DataFrame) -> DataFrame:
-    """(tree, item, path) for every leaf: the children not followed on the way down to it.
+    """(item, top, path) for every leaf: the root of its tree and the children not followed on the way down.
 
-    ``starts`` has the roots of the trees, with the ``path`` that led to each.
+    ``starts`` has the roots of the trees, with the ``path`` that led to each. What a leaf needs to know comes down with its
+    request, as a join on the few trees would bring all leaves of one together.
     """
     leaf = F.struct(F.expr(f"rank % {RUN}").cast("int").alias("digit"), "item")
     requests = []
@@ -105,31 +107,33 @@ def descend(forest: Forest, starts: DataFrame) -> DataFrame:
         requests.append(asked)
         asked = asked.select("tree", "rank", F.expr(f"rank % {RUN}").cast("int").alias("wanted"))
 
-    alone = forest.leaves.where("n = 1").select("tree", "item").join(starts.select("tree", "path"), "tree")
+    starts = starts.withColumn("top", F.col("digest"))
+    alone = forest.leaves.where("n = 1").select("tree", "item").join(starts.select("tree", "top", "path"), "tree").select("item", "top", "path")
     here = None
     for height in range(len(forest.levels), 0, -1):
-        begun = starts.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("rank"), "digest", "path")
+        begun = starts.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("rank"), "digest", "top", "path")
         here = begun if here is None else here.union(begun)
         records = forest.levels[height - 1].select("digest", "children").dropDuplicates(["digest"])
         met = (here.join(requests[height - 1], ["tree", "rank"]).join(records, "digest")
-               .select("tree", "rank", "path", "children", F.explode("wanted").alias("wanted")))
+               .select("tree", "rank", "top", "path", "children", F.explode("wanted").alias("wanted")))
         if height == 1:
-            found = met.select("tree", "wanted.item", _followed(F.col("path"), F.col("children"), F.col("wanted.digit")).alias("path"))
-            return found.union(alone.select("tree", "item", "path"))
+            found = met.select("wanted.item", "top", _followed(F.col("path"), F.col("children"), F.col("wanted.digit")).alias("path"))
+            return found.union(alone)
         here = met.select("tree", (F.col("rank") * RUN + F.col("wanted")).alias("rank"),
-                          F.get("children", F.col("wanted")).alias("digest"),
+                          F.get("children", F.col("wanted")).alias("digest"), "top",
                           _followed(F.col("path"), F.col("children"), F.col("wanted")).alias("path"))
-    return alone.select("tree", "item", "path")
+    return alone
 
 
 def fold(leaf: Column, proof: Column) -> Column:
     """The root that a leaf gives with the segments of its proof, which lead from it up."""
-    return F.aggregate(proof, leaf, lambda below, s: F.sha2(F.concat(s["before"], below, s["after"]).cast("binary"), 256))
+    return F.aggregate(proof, leaf, lambda below, s: F.sha2(
+        F.concat(F.lower(F.hex(s["before"])), below, F.lower(F.hex(s["after"]))).cast("binary"), 256))
 
 
 def proof_digest(proof: Column) -> Column:
     """One digest of all siblings in a proof, from the leaf up."""
-    return _joined_digest(F.transform(proof, lambda s: F.concat(s["before"], s["after"])))
+    return _joined_digest(F.transform(proof, lambda s: F.lower(F.hex(F.concat(s["before"], s["after"])))))
 
 
 @dataclass
@@ -176,6 +180,5 @@ def prove(manifest: Manifest) -> DataFrame:
     start = manifest.top.roots.withColumn("path", F.array().cast(PATH_TYPE))
     starts = cut_lineage(descend(manifest.top, start).select(
         F.col("item.name").alias("tree"), "item.digest", "item.height", "path"))
-    subroots = starts.select("tree", F.col("digest").alias("subroot"))
-    return descend(manifest.groups, starts).join(subroots, "tree").select(
-        "item", "subroot", F.lit(manifest.root).alias("root"), F.reverse("path").alias("proof"))
+    return descend(manifest.groups, starts).select(
+        "item", F.col("top").alias("subroot"), F.lit(manifest.root).alias("root"), F.reverse("path").alias("proof"))
