@@ -178,7 +178,7 @@ def search(entries: DataFrame, queries: DataFrame, settings: SearchSettings = Se
     return top_neighbours(candidate_pairs(entries, queries, settings), settings.k)
 
 
-def approximate_search(entries: DataFrame, queries: DataFrame, k: int = 10, wide: int = 100) -> DataFrame:
+def approximate_search(entries: DataFrame, queries: DataFrame, k: int = 10, wide: int = 20) -> DataFrame:
     """Likely top-``k`` neighbours: as ``search``, but without the longer keys.
 
     A query meets every entry that shares a name of at most ``wide`` entries with it, and of names on more than that

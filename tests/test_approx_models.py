@@ -150,7 +150,7 @@ def test_approximate_neighbours_report_true_overlaps(spark, folder):
         theirs = Counter(catalogue[r.neighbour_id].split(", ")) if catalogue[r.neighbour_id] else Counter()
         assert r.overlap == sum(min(c, theirs[n]) for n, c in mine.items())
     found = {(r.title_id, r.cast_raw, r.neighbour_id) for r in rows}
-    assert len(found & exact) >= 0.75 * len(exact)
+    assert len(found & exact) >= 0.9 * len(exact)
 
 
 def test_film_clusters(spark, folder):
