@@ -52,17 +52,20 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, bits) with the fingerprint as a signed number; null texts have none of the bits."""
-    docs = docs.select("doc_id", "text")
+    """(doc_id, text_key, bits) with the fingerprint as a signed number; null texts have none of the bits.
+
+    ``text_key`` is a hash of the text, which tells apart different texts with one id.
+    """
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(text.as_py(), shingle_words) for text in batch.column(1)),
+            found = np.fromiter((fingerprint(text.as_py(), shingle_words) for text in batch.column(2)),
                                 np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view(np.int64))], ["doc_id", "text_key", "bits"])
 
-    return docs.mapInArrow(compute, f"doc_id {kind}, bits long")
+    return docs.mapInArrow(compute, f"doc_id {kind}, text_key long, bits long")
 
 
 def segment_counts(bits: Column) -> Column:
@@ -102,30 +105,42 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     return hub.where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, text_key, bits, first) for every row; ``first`` is the least (doc_id, text_key) of the row's group.
+
+    Groups are found among fingerprints, so rows without an id carry links as well as others.
+    """
+    found = cut_lineage(fingerprints(docs, shingle_words))
+    filled = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    prints = cut_lineage(found.groupBy("bits").agg(F.min(filled).alias("least")))
+    roots = component_roots(linked_fingerprints(prints.select("bits", F.col("bits").alias("node"))))
+    rooted = prints.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "least", F.coalesce("root", "bits").alias("root"))
+    firsts = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    return found.join(rooted.join(firsts, "root").select("bits", "first"), "bits")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
-    ``component_id`` is the smallest doc_id reachable over links of at most two differing bits.
-    Texts without words have fingerprint zero and link like others. Other columns are ignored.
+    ``component_id`` is the smallest doc_id reachable over links of at most two differing bits, null if
+    no row of the group has an id. Texts without words have fingerprint zero and link like others. Other columns are ignored.
     """
-    found = cut_lineage(fingerprints(docs, shingle_words))
-    prints = cut_lineage(found.groupBy("bits").agg(F.min("doc_id").alias("node")))
-    roots = component_roots(linked_fingerprints(prints))
-    groups = prints.join(roots, "node", "left").select("bits", F.coalesce("root", "node").alias("component_id"))
-    return found.join(groups, "bits").select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle_words).select(
+        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group of near duplicates.
+    """One row of every group of near duplicates: the one with the smallest id.
 
-    Of rows equal in id and text one stays. Rows without an id can't be told apart and all stay.
+    If that id stands for several texts of the group, one of them stays; texts of other groups under the same
+    id are judged on their own. Of rows equal in id and text one stays. Rows without an id can't be told apart and all stay.
     """
-    groups = cut_lineage(near_duplicates(docs, shingle_words).groupBy(F.col("doc_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("n"), (F.min("component_id") < F.col("id")).alias("gone")))
-    gone, repeated = groups.where("gone"), groups.where("not gone and n > 1")
+    groups = cut_lineage(_grouped(docs, shingle_words).where("doc_id is not null").groupBy("doc_id", "text_key").agg(
+        F.count(F.lit(1)).alias("n"), F.first("first").alias("first")).select(
+        F.struct("doc_id", "text_key").alias("key"), "n", (F.col("first") < F.struct("doc_id", "text_key")).alias("gone")))
+    gone, repeated = groups.where("gone").select("key"), groups.where("not gone and n > 1").select("key")
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    same = F.col("row.doc_id") == F.col("id")
+    same = F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text_key")) == F.col("key")
     if repeated.isEmpty():
         return whole.join(gone, same, "left_anti").select("row.*")
     once = (whole.join(repeated, same, "left_semi").groupBy("row.doc_id", F.xxhash64("row.text"))

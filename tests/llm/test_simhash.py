@@ -68,6 +68,21 @@ def test_groups_of_documents(spark):
     assert {r.doc_id for r in S.keep_one_of_each(docs).collect()} == set(got.values())
 
 
+def test_an_id_with_two_texts_loses_only_the_copy(spark):
+    rng = random.Random(8)
+    copied, unique = sentence(rng, 90), sentence(rng, 90)
+    docs = documents(spark, [(1, copied, "en", "a"), (5, copied, "en", "a"), (5, unique, "en", "a")])
+    assert sorted((r.doc_id, r.text) for r in S.keep_one_of_each(docs).collect()) == [(1, copied), (5, unique)]
+
+
+def test_a_fingerprint_without_ids_carries_links(spark, monkeypatch):
+    prints = [(1, 0), (None, 3), (2, 15), (3, 1 << 40 | 1 << 41 | 1 << 42)]
+    table = spark.createDataFrame([(i, n, bits) for n, (i, bits) in enumerate(prints)], "doc_id long, text_key long, bits long")
+    monkeypatch.setattr(S, "fingerprints", lambda docs, shingle_words: docs)
+    assert {r.fingerprint[-1] + str(r.doc_id): r.component_id for r in S.near_duplicates(table).collect()} == {
+        "01": 1, "3None": 1, "f2": 1, "03": 3}
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     found = S.near_duplicates(docs)
