@@ -1,7 +1,8 @@
 """Shards of nearly equal bytes by histogram sort.
 
 Rows are ordered by a hash of their text, then a hash of their id, so equal texts lie next to
-each other and stay in one shard unless a shard boundary must fall inside a large group of them.
+each other. They stay in one shard, unless a boundary falls inside a group of them that is larger than the
+largest single row: keeping such a group whole would unbalance the shards more than any row does.
 The boundaries are found by counting: each round sums the exact bytes between candidate
 boundaries over all partitions and refines only the intervals that hold a target, until an
 interval is within the tolerance or holds a single key. Only these bounded histograms reach the
@@ -10,6 +11,7 @@ driver. Rows then move once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -57,8 +59,8 @@ class _Open:
 
 
 def _refine(rows: DataFrame, group: str | None, key: str, sought: list[_Open], tolerance: float,
-            ) -> tuple[list[tuple[int, int]], list[_Open]]:
-    """Boundaries (group, key) for the targets sought, and targets inside one key above tolerance."""
+            whole: float = 0) -> tuple[list[tuple[int, int]], list[_Open]]:
+    """Boundaries (group, key) for the targets sought, and targets inside one key of more than ``whole`` bytes."""
     found: list[tuple[int, int]] = []
     single: list[_Open] = []
     depth = 0
@@ -85,7 +87,7 @@ def _refine(rows: DataFrame, group: str | None, key: str, sought: list[_Open], t
                     break
                 below += cell["bytes"]
             one_key = cell["least"] == cell["most"]
-            if cell["bytes"] <= tolerance or one_key and group:
+            if cell["bytes"] <= tolerance or one_key and (group or cell["bytes"] <= whole):
                 nearer_end = s.target - below > cell["bytes"] / 2
                 found.append((s.group, cell["most"] + 1 if nearer_end else cell["least"]))
             elif one_key:
@@ -98,12 +100,12 @@ def _refine(rows: DataFrame, group: str | None, key: str, sought: list[_Open], t
 
 def find_splitters(keys: DataFrame, settings: ShardSettings = ShardSettings()) -> list[tuple[int, int]]:
     """Sorted (k1, k2) boundaries: shard i holds the keys from boundary i - 1 up to boundary i."""
-    total = keys.agg(F.sum("size")).collect()[0][0] or 0
+    total, largest = keys.agg(F.sum("size"), F.max("size")).collect()[0]
     if not total:
         return []
     share = total / settings.shards
     sought = [_Open(share * i, 0, 0, 0) for i in range(1, settings.shards)]
-    between, single = _refine(keys, None, "k1", sought, settings.tolerance * share)
+    between, single = _refine(keys, None, "k1", sought, settings.tolerance * share, largest)
     within, _ = _refine(keys, "k1", "k2", single, settings.tolerance * share)
     return sorted([(k1, 0) for _, k1 in between] + within)
 
@@ -142,11 +144,20 @@ def assign_shards(docs: DataFrame, settings: ShardSettings = ShardSettings()) ->
         "doc_id", "size", "text_crc32", "shard", (F.col("offset") + F.col("number") - 1).alias("slot"))
 
 
-def write_shards(docs: DataFrame, path: str, settings: ShardSettings = ShardSettings(), files_per_shard: int = 1) -> None:
-    """Write the rows of ``docs`` below ``path``, one folder ``shard=i`` for each shard."""
+def write_shards(docs: DataFrame, path: str, settings: ShardSettings = ShardSettings(), file_bytes: int = 256 << 20) -> None:
+    """Write the rows of ``docs`` below ``path``, one folder ``shard=i`` for each shard.
+
+    A shard is divided into files of about ``file_bytes`` of text, each written by a task of its own. If ``docs`` has a
+    column named ``shard``, it is kept and the folders are called ``shard_=i``.
+    """
     keys = cut_lineage(shard_keys(docs))
+    total = keys.agg(F.sum("size")).collect()[0][0] or 0
+    files = max(1, math.ceil(total / settings.shards / file_bytes))
     text = F.coalesce("text", F.lit(""))
     shard = shard_of(find_splitters(keys, settings), _hash_key(text), _hash_key(F.col("doc_id").cast("string"), F.lit(1)))
-    spread = F.pmod(F.hash("doc_id"), F.lit(files_per_shard))
-    (docs.withColumn("shard", shard).repartition(settings.shards * files_per_shard, "shard", spread)
-     .write.partitionBy("shard").parquet(path))
+    name = "shard"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    # By text too, as one id may stand for many rows.
+    spread = F.pmod(F.xxhash64("doc_id", "text"), F.lit(files))
+    docs.withColumn(name, shard).repartition(settings.shards * files, name, spread).write.partitionBy(name).parquet(path)

@@ -37,12 +37,30 @@ def test_bytes_are_balanced_and_slots_have_no_gaps(spark):
 
 def test_written_shards_hold_the_rows(spark, scratch_dir):
     docs = documents(spark, [(i, f"text {i}", "en", "web") for i in range(100)])
-    S.write_shards(docs, f"{scratch_dir}/shards", S.ShardSettings(shards=4), files_per_shard=2)
+    S.write_shards(docs, f"{scratch_dir}/shards", S.ShardSettings(shards=4), file_bytes=300)
     written = spark.read.parquet(f"{scratch_dir}/shards")
     placed = {r.doc_id: r.shard for r in S.assign_shards(docs, S.ShardSettings(shards=4)).collect()}
     assert {r.doc_id: r.shard for r in written.collect()} == placed
 
 
+def test_equal_texts_stay_together_up_to_the_largest_row(spark):
+    rng = random.Random(12)
+    pairs = [sentence(rng, 150) for _ in range(300)]
+    rows = [(i, text, "en", "web") for i, text in enumerate([*pairs, *pairs, sentence(rng, 400)])]
+    places = defaultdict(set)
+    for row in S.assign_shards(documents(spark, rows), S.ShardSettings(shards=30)).collect():
+        places[rows[row.doc_id][1]].add(row.shard)
+    assert all(len(shards) == 1 for shards in places.values())
+
+
+def test_written_shards_keep_a_column_named_shard(spark, scratch_dir):
+    docs = odd_documents(spark)
+    S.write_shards(docs, f"{scratch_dir}/shards", S.ShardSettings(shards=3))
+    written = spark.read.parquet(f"{scratch_dir}/shards")
+    assert written.count() == docs.count() and {r.shard for r in written.select("shard").collect()} == {"extra"}
+    assert set(written.columns) == {*docs.columns, "shard_"}
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     found = S.assign_shards(docs).collect()
