@@ -72,6 +72,18 @@ def test_ridge_effects(spark):
         assert abs(got[p] - b[i]) < 1e-8
 
 
+def test_ridge_effects_take_no_more_rounds_for_people_on_many_films(spark):
+    """Made-up credits: eight people alone on 1 to 400 films each, so each has an equation of its own scale."""
+    counts = [1, 3, 8, 20, 50, 100, 200, 400]
+    rows = [(f"t{p}-{i}", f"nm{p}", float((p + i) % 9)) for p, n in enumerate(counts) for i in range(n)]
+    data = spark.createDataFrame(rows, "film string, person_id string, y double")
+    got = {r.person_id: r.effect for r in ridge_person_effects(
+        data.select("film", "y"), data.select("film", "person_id"), ridge=10.0, max_rounds=4).collect()}
+    mu = sum(y for _, _, y in rows) / len(rows)
+    for p, n in enumerate(counts):
+        assert math.isclose(got[f"nm{p}"], sum(y - mu for _, who, y in rows if who == f"nm{p}") / (n + 10), abs_tol=1e-9)
+
+
 def test_graph_queries_on_real_credits(spark, data_root):
     """Components and separations of the smallest credits table against a plain Python search."""
     import duckdb
