@@ -112,3 +112,19 @@ def test_approximate_search_finds_every_film_with_a_rarer_name(spark):
                    [(i, c, f"tt{i:03d}") for i, c in enumerate(casts)])
     top = N.approximate_search(e, q, k=1, wide=5).collect()
     assert {r.qid: r.title_id for r in top} == {i: f"tt{i ^ 1:03d}" for i in range(len(casts))}
+
+
+def test_a_query_keeps_no_more_than_k_films_of_a_name(spark):
+    """Made-up catalogue of 120 films with one cast: pairs must be dropped before they are sorted or sent."""
+    e, q = _frames(spark, [(f"tt{i:03d}", 5.0, ["a", "b"], 1) for i in range(120)], [(i, ["a", "b"], None) for i in range(20)])
+    assert N.candidate_pairs(e, q, N.SearchSettings(k=3)).groupBy("qid").count().agg(F.max("count")).first()[0] == 3
+
+
+def test_only_common_names_lead_on_to_longer_keys(spark):
+    """Made-up casts of one name on all films and nine that are on a single one each."""
+    e, _ = _frames(spark, [(f"tt{i:03d}", 5.0, ["all", *(f"own{i}-{n}" for n in range(9))], 1) for i in range(30)], [])
+    wide = N._wide_keys(N.first_keys(e), N.SearchSettings(wide=10))
+    assert wide.count() == 1
+    listed = N.first_keys(N._wide_last(e, wide, *N.ENTRY_COLUMNS), *N.ENTRY_COLUMNS)
+    common = wide.select(N._marked(F.col("key"), F.lit(True)).alias("key"))
+    assert N._longer_keys(listed.join(common, "key", "left_semi")).isEmpty()
