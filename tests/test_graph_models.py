@@ -7,6 +7,7 @@ import math
 import numpy as np
 
 from marquee.operators import graph as G
+from marquee.operators import links
 from marquee.operators.models import ridge_person_effects
 
 # Made-up credits: two separate groups and one person credited alone.
@@ -56,6 +57,42 @@ def test_rank_is_the_fixed_point(spark):
         assert math.isclose(got[p], r[idx[p]], rel_tol=1e-6)
 
 
+def _made_up_credits(n_titles: int):
+    """Made-up credits: a person on a third of all titles, a long chain of pairs, and people credited alone."""
+    rng = np.random.default_rng(4)
+    edges = {(f"t{t}", f"p{p}") for t in range(n_titles) for p in rng.integers(0, n_titles, 4)}
+    edges |= {(f"t{t}", "everywhere") for t in range(0, n_titles, 3)}
+    edges |= {(f"c{i}", f"chain{i + j}") for i in range(60) for j in (0, 1)} | {(f"a{i}", f"alone{i}") for i in range(5)}
+    return sorted(edges)
+
+
+def test_rank_over_many_blocks_in_few_rounds(spark, monkeypatch):
+    """Passing ranks on until they stop moving takes more than 25 rounds here."""
+    edges = _made_up_credits(300)
+    monkeypatch.setattr(G, "LINKS_PER_BLOCK", 250, raising=False)
+    got = {r.person_id: r.rank for r in G.weighted_rank(
+        spark.createDataFrame(edges, "title_id string, person_id string"), max_rounds=25).collect()}
+    titles, people = ({x: i for i, x in enumerate(sorted({e[side] for e in edges}))} for side in (0, 1))
+    b = np.zeros((len(titles), len(people)))
+    for t, p in edges:
+        b[titles[t], people[p]] = 1
+    w = b.T @ b
+    np.fill_diagonal(w, 0)
+    n, out = len(people), w.sum(1)
+    walk = np.where(out[:, None] > 0, w / np.maximum(out, 1)[:, None], 1 / n)
+    want = np.linalg.solve(np.eye(n) - 0.85 * walk.T, np.full(n, 0.15 / n))
+    assert got.keys() == people.keys()
+    assert max(abs(got[p] / want[i] - 1) for p, i in people.items()) < 1.2e-5
+
+
+def test_people_send_one_number_to_each_block_of_titles(spark):
+    edges = spark.createDataFrame([(t, p) for t in range(200) for p in (0, 1000 + t)], "title long, person long")
+    titles = links.title_blocks(edges, 4)
+    people = links.people_blocks(titles, 4)
+    asked = people.map(lambda x: sum(len(places) for _, places in x[1]["asked"])).sum()
+    assert asked == 200 + 4  # the person on every title counts once for each block
+
+
 def test_ridge_effects(spark):
     films = spark.createDataFrame([("t1", 8.0), ("t2", 5.0), ("t3", 6.5), ("t4", 7.0)], "film string, y double")
     edges = spark.createDataFrame(EDGES[:8], "film string, person_id string")
