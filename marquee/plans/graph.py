@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.operators import graph as G
 from marquee.operators.films import named_people, parsed_ratings
 from marquee.operators.models import ridge_person_effects
+from marquee.session import persist
 from marquee.sources import tables
 
 EFFECT_RIDGE = 10.0
@@ -43,9 +44,13 @@ def person_rank_of(credits: DataFrame) -> DataFrame:
 def person_rank_top_of(credits: DataFrame, people: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most central people of the co-credit graph, with names and credit counts."""
     ranks = person_rank_of(credits)
-    counts = credits.groupBy("person_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_credits"))
-    top = ranks.orderBy(F.desc("rank"), "person_id").limit(k)
-    return (top.join(counts, "person_id").join(named_people(people), "person_id", "left")
+    top = persist(ranks.orderBy(F.desc("rank"), "person_id").limit(k))
+    # Only the credits and names of the people at the top are counted and joined.
+    chosen = F.broadcast(top.select("person_id"))
+    counts = (credits.join(chosen, "person_id", "left_semi").groupBy("person_id")
+              .agg(F.count(F.lit(1)).cast("bigint").alias("n_credits")))
+    names = named_people(people.join(chosen, "person_id", "left_semi"))
+    return (top.join(counts, "person_id").join(names, "person_id", "left")
             .select("person_id", "name", "rank", "n_credits"))
 
 
