@@ -6,10 +6,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import neighbours as N
+from marquee.operators import shared_tokens
 
 
 def _brute(entries, queries, k):
@@ -128,3 +131,45 @@ def test_only_common_names_lead_on_to_longer_keys(spark):
     listed = N.first_keys(N._wide_last(e, wide, *N.ENTRY_COLUMNS), *N.ENTRY_COLUMNS)
     common = wide.select(N._marked(F.col("key"), F.lit(True)).alias("key"))
     assert N._longer_keys(listed.join(common, "key", "left_semi")).isEmpty()
+
+
+def test_names_on_a_small_part_of_all_films_lead_on_to_no_longer_keys(spark, monkeypatch):
+    """Made-up catalogue of 500 names on four films each: every one has more than ``wide`` entries, none a large share."""
+    casts = [[f"name{(i * 5 + n) % 500}" for n in range(5)] for i in range(400)]
+    e, q = _frames(spark, [(f"tt{i:03d}", 5.0, c, 1) for i, c in enumerate(casts)], [(i, c, f"tt{i:03d}") for i, c in enumerate(casts)])
+    longer, sizes = N._longer_keys, []
+
+    def counted(rows):
+        sizes.append(longer(rows).count())
+        return longer(rows)
+
+    monkeypatch.setattr(N, "_longer_keys", counted)
+    top = N.search(e, q, N.SearchSettings(k=3, wide=1)).groupBy("qid").agg(F.count("*").alias("n"), F.min("overlap").alias("low"))
+    assert {tuple(r) for r in top.select("n", "low").collect()} == {(3, 5)}
+    assert sum(sizes) == 0
+
+
+def test_queries_of_one_name_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(N, "BATCH", 7)
+    entries, queries = _random_case(4)
+    got = {r.qid: (r.n_neighbours, round(float(r.rating_sum), 6))
+           for r in N.predictions(N.search(*_frames(spark, entries, queries), N.SearchSettings(k=5))).collect()}
+    assert got == {qid: v for qid, v in _brute(entries, queries, 5).items() if v[0] > 0}
+
+
+def test_pairs_are_ranked_in_parts(monkeypatch):
+    """Made-up tokens 0 to 11 under three keys; two entries to each title."""
+    monkeypatch.setattr(shared_tokens, "PAIRS", 40)
+    rng = np.random.default_rng(3)
+    tokens = [sorted(rng.choice(12, rng.integers(0, 6), replace=False).tolist()) for _ in range(130)]
+    rows = [(int(rng.integers(3)), i, i // 2, t) for i, t in enumerate(tokens)]
+    listed, asked = rows[:90], [(key, i, i - 90, t) for key, i, _, t in rows[90:]]
+
+    def table(of, *names):
+        return pa.table({name: pa.array([r[i] for r in of], pa.list_(pa.int64()) if name == "others" else pa.int64())
+                         for i, name in enumerate(names)})
+
+    got = shared_tokens.best_entries(table(asked, "key", "query", "exclude", "others"), table(listed, "key", "place", "title", "others"), 4, 1)
+    want = {q: sorted(place - ((1 + len({*others} & {*t})) << shared_tokens.PLACES) for k, place, title, t in listed
+                      if k == key and title != exclude)[:4] for key, q, exclude, others in asked}
+    assert dict(zip(got["query"].to_pylist(), got["best"].to_pylist())) == want
