compare_rating_predictors: list each film's names once for all groups

Symptom: the comparison shuffled several times more data than the film tables hold.
Evidence: each film was listed four times, once for every group that may use it, and all copies went through every shuffle of the cast search.
Fix: the search takes parts, and a query meets only films of other parts, so each film is listed and sent once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 975 -> 643 s, shuffle 4.02 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 3409 -> 1896 s, shuffle 25.24 -> 9.35 GB, spill 2.95 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 698 -> 654 MB; with hot keys, at 1 GB of input CPU 1080 -> 718 s, shuffle 5.17 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -108,13 +108,18 @@ def _wide_last(rows: DataFrame, wide: DataFrame, *columns: str) -> DataFrame:
         *columns, F.array_sort(F.array_distinct("all")).alias("tokens")))
 
 
+def _part(rows: DataFrame) -> list[str]:
+    """The column ``part``, if the rows have one (see ``candidate_pairs``)."""
+    return [c for c in rows.columns if c == "part"]
+
+
 def _shortened(listed: DataFrame, wide: DataFrame, k: int) -> DataFrame:
-    """``listed`` with only the entries of the first ``k + 1`` titles of each wide key.
+    """``listed`` with only the entries of the first ``k + 1`` titles of each wide key, in each part.
 
     The rank filter lets Spark cut every key down inside each task before the shuffle, so a key on millions of
     films sends only a few rows per task.
     """
-    rank = F.dense_rank().over(Window.partitionBy("key").orderBy("title_id"))
+    rank = F.dense_rank().over(Window.partitionBy("key", *_part(listed)).orderBy("title_id"))
     first = listed.join(F.broadcast(wide), "key", "left_semi").withColumn("_r", rank).where(F.col("_r") <= k + 1).drop("_r")
     return listed.join(F.broadcast(wide), "key", "left_anti").unionByName(first)
 
@@ -122,9 +127,9 @@ def _shortened(listed: DataFrame, wide: DataFrame, k: int) -> DataFrame:
 def _numbered_entries(entries: DataFrame, k: int) -> DataFrame:
     """The entries with their ``place`` in the order of ranks, stored.
 
-    Of entries with equal tokens only those of the first ``k + 1`` titles are kept, as they outrank the others for every query.
+    Of entries with equal tokens only those of the first ``k + 1`` titles of each part are kept, as they outrank the others for every query.
     """
-    rank = F.dense_rank().over(Window.partitionBy("tokens").orderBy("title_id"))
+    rank = F.dense_rank().over(Window.partitionBy("tokens", *_part(entries)).orderBy("title_id"))
     first = entries.where(F.size("tokens") > 0).withColumn("_r", rank).where(F.col("_r") <= k + 1).drop("_r")
     return cut_lineage(first.orderBy("title_id", "rating", "ekey").withColumn("place", F.monotonically_increasing_id()))
 
@@ -141,10 +146,10 @@ def _best_under_keys(asked: DataFrame, listed: DataFrame, k: int, level: int = 1
     slices = F.coalesce("slices", F.lit(1))
     others = F.array_except("tokens", "held").alias("others")
 
-    def batched(rows: DataFrame, part: Column, *columns: Column) -> DataFrame:
-        parted = rows.join(many, "key", "left").withColumn("part", part)
-        key = F.when(F.col("slices").isNull(), F.col("key")).otherwise(F.xxhash64("key", "part")).alias("key")
-        rows = parted.select(key, *columns, others)
+    def batched(rows: DataFrame, own: Column, *columns: Column) -> DataFrame:
+        parted = rows.join(many, "key", "left").withColumn("slice", own)
+        key = F.when(F.col("slices").isNull(), F.col("key")).otherwise(F.xxhash64("key", "slice")).alias("key")
+        rows = parted.select(key, *columns, *_part(rows), others)
         return rows.withColumn("batch", F.pmod(F.xxhash64("key"), F.lit(batches))).groupBy("batch")
 
     # No title has the number of a missing one: a hash of nothing is the seed, 42.
@@ -188,13 +193,15 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
     ``queries`` has ``qid`` (any type), ``tokens`` (see ``name_tokens``) and ``exclude`` (a title id
     or NULL). The candidates hold every entry that can be in a query's top ``k``, once and with its
     exact overlap (> 0); the excluded title is already removed.
+
+    If both tables have a column ``part`` (a number), queries meet only the entries of other parts than their own.
     """
     listings = entries.agg(F.sum(F.size("tokens"))).first()[0] or 0
     settings = replace(settings, wide=max(settings.wide, min(listings // WIDE_SHARE, BATCH)))
     wide = _wide_keys(first_keys(entries), settings)
-    entries = _numbered_entries(_wide_last(entries, wide, *ENTRY_COLUMNS), settings.k)
-    queries = _wide_last(queries, wide, "qid", "exclude").withColumn("query", F.monotonically_increasing_id())
-    listed, asked = first_keys(entries, "place", "title_id"), first_keys(queries, "query", "exclude")
+    entries = _numbered_entries(_wide_last(entries, wide, *ENTRY_COLUMNS, *_part(entries)), settings.k)
+    queries = _wide_last(queries, wide, "qid", "exclude", *_part(queries)).withColumn("query", F.monotonically_increasing_id())
+    listed, asked = first_keys(entries, "place", "title_id", *_part(entries)), first_keys(queries, "query", "exclude", *_part(queries))
     wide = wide.select(_marked(F.col("key"), F.lit(True)).alias("key"))
     found, level = None, 1
     while True:

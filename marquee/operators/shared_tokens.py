@@ -33,20 +33,25 @@ def best_entries(asked: pa.Table, listed: pa.Table, k: int, held: int) -> pa.Tab
     """(query, best): the ``k`` best entries under the key of each query row, as ranked numbers.
 
     ``asked`` has ``key``, ``query``, ``exclude`` and ``others``; ``listed`` has ``key``, ``place``, ``title`` and ``others``, the
-    tokens besides the ``held`` ones of the key. Entries of one title have places next to each other.
+    tokens that count besides the ``held`` ones of the key. Entries of one title have places next to each other.
+    With a column ``part`` in both, queries meet only the entries of other parts.
     """
+    parted = "part" in listed.column_names
     key, place = listed["key"].to_numpy(), listed["place"].to_numpy()
-    order = np.lexsort((place, key))
-    key, place, title = key[order], place[order], listed["title"].to_numpy()[order]
+    part = listed["part"].to_numpy() if parted else np.zeros(len(key), np.int64)
+    order = np.lexsort((place, part, key))
+    key, part, place, title = key[order], part[order], place[order], listed["title"].to_numpy()[order]
     keys, first, size = np.unique(key, return_index=True, return_counts=True)
     asked = asked.filter(pa.array(np.isin(asked["key"].to_numpy(), keys)))
     if not len(asked):
         return pa.table({"query": pa.array([], pa.int64()), "best": pa.array([], pa.list_(pa.int64()))})
     of_entry, of_query = np.repeat(np.arange(len(keys)), size), np.searchsorted(keys, asked["key"].to_numpy())
 
-    # The entries of the first k + 1 titles of each key: enough, whichever title is left out.
-    number = np.cumsum(np.append(True, (title[1:] != title[:-1]) | (key[1:] != key[:-1])))
-    head = np.bincount(of_entry[number - number[first][of_entry] <= k], minlength=len(keys))
+    # The entries of the first k + 1 titles of each key and part: enough, whichever title and part are left out.
+    begins = np.append(True, (key[1:] != key[:-1]) | (part[1:] != part[:-1]))
+    number = np.cumsum(begins | np.append(True, title[1:] != title[:-1]))
+    heads = np.flatnonzero(number - number[begins][np.cumsum(begins) - 1] <= k)
+    head, first = np.bincount(of_entry[heads], minlength=len(keys)), np.searchsorted(heads, first)
 
     # The entries that share another token with a query lie in one run for each of its tokens.
     values, length = _tokens(listed)
@@ -66,7 +71,7 @@ def best_entries(asked: pa.Table, listed: pa.Table, k: int, held: int) -> pa.Tab
     best, sizes = [], []
     for a, b in zip(np.append(0, cuts), np.append(cuts, len(asked))):
         own, group = slice(end[a], end[b]), of_query[a:b]
-        alone = np.repeat(np.arange(b - a), head[group]) * n + _runs(first[group], head[group])
+        alone = np.repeat(np.arange(b - a), head[group]) * n + heads[_runs(first[group], head[group])]
         more = np.repeat(np.repeat(np.arange(b - a), length[a:b]), found[own]) * n + row[_runs(start[own], found[own])]
         # Each pair once, with the number of its tokens besides the key.
         pair = np.sort(np.concatenate([alone * 2, more * 2 + 1]))
@@ -74,6 +79,8 @@ def best_entries(asked: pa.Table, listed: pa.Table, k: int, held: int) -> pa.Tab
         shared = np.add.reduceat(pair & 1, once) + held
         query, entry = np.divmod(pair[once] >> 1, n)
         kept = title[entry] != exclude[a:b][query]
+        if parted:
+            kept &= part[entry] != asked["part"].to_numpy()[a:b][query]
         query, ranked = query[kept], place[entry[kept]] - (shared[kept] << PLACES)
         by_rank = np.lexsort((ranked, query))
         query, ranked = query[by_rank], ranked[by_rank]

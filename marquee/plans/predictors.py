@@ -33,19 +33,11 @@ def _cast_queries(rows: DataFrame) -> DataFrame:
 def folded_neighbours(rows: DataFrame, settings: N.SearchSettings = N.SearchSettings()) -> DataFrame:
     """(qid, n_neighbours, rating_sum) for every cast, from the films of the other groups alone.
 
-    Names are marked with a group: a film asks under its own and is listed under the four others, so one search
-    answers all groups and no film can meet one of its own.
+    The groups are parts of the search, so one search answers all of them and no film can meet one of its own.
     """
-    def marked(tokens: Column, fold: Column) -> Column:
-        return F.array_sort(F.transform(tokens, lambda t: F.xxhash64(t, fold)))
-
-    own = fold_of(F.col("title_id"))
-    others = F.filter(F.array(*[F.lit(f) for f in range(FOLDS)]), lambda f: f != own)
-    entries = N.catalogue_entries(rows, P.split_cast, copies="n").withColumn("fold", F.explode(others))
-    entries = entries.select(F.xxhash64("ekey", "fold").alias("ekey"), "title_id", "rating", "mult",
-                             marked(F.col("tokens"), F.col("fold")).alias("tokens"))
-    queries = _cast_queries(rows).select("qid", "exclude", marked(F.col("tokens"), fold_of(F.col("exclude"))).alias("tokens"))
-    return N.predictions(N.search(entries, queries, settings))
+    entries = N.catalogue_entries(rows, P.split_cast, copies="n")
+    queries = _cast_queries(rows).withColumn("part", fold_of(F.col("exclude")))
+    return N.predictions(N.search(entries.withColumn("part", fold_of(F.col("title_id"))), queries, settings))
 
 
 def fold_models(rows: DataFrame) -> DataFrame:

@@ -72,6 +72,20 @@ def test_search_matches_brute_force(spark, seed, threshold):
     assert got == want
 
 
+@pytest.mark.parametrize("wide", [1000, 4, 1])
+def test_queries_meet_only_films_of_other_parts(spark, wide):
+    entries, _ = _random_case(6)
+    entries = [(t, r, c, m) for t, r, c, m in entries if c]
+    part = {t: int(t[2:]) // 12 for t, *_ in entries}  # most first titles of a name are in one part
+    e, q = _frames(spark, entries, [(i, c, t) for i, (t, _, c, _) in enumerate(entries)])
+    e, q = (rows.withColumn("part", F.floor(F.substring(of, 3, 3).cast("int") / 12)) for rows, of in ((e, "title_id"), (q, "exclude")))
+    got = {r.qid: (r.n_neighbours, round(float(r.rating_sum), 6)) for r in N.predictions(N.search(e, q, N.SearchSettings(k=5, wide=wide))).collect()}
+    want = {}
+    for i, (title, _, cast, _) in enumerate(entries):
+        want |= _brute([x for x in entries if part[x[0]] != part[title]], [(i, cast, title)], 5)
+    assert got == {qid: v for qid, v in want.items() if v[0] > 0}
+
+
 def test_no_film_is_its_own_neighbour(spark):
     entries, _ = _random_case(7)
     e, _ = _frames(spark, entries, [])
