backtest_by_decade: send each name with only the names after it

Symptom: the backtest shuffled several times more data than the film tables hold.
Evidence: the search sent every name of a cast along with all its other names, regrouped whole casts to mark common names, and sent the neighbours' texts twice.
Fix: a name carries only those after it, common names are marked without a shuffle, neighbours travel as numbers, and queries reuse the names already hashed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 935 -> 854 s, shuffle 3.17 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 3460 -> 2606 s, shuffle 20.41 -> 14.65 GB, spill 1.40 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 80 -> 93 s, peak JVM execution memory of a task 705 -> 872 MB; with hot keys, at 1 GB of input CPU 1039 -> 848 s, shuffle 4.07 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 415 -> 407 MB.

@@ -13,6 +13,9 @@ name and occurrence, and every token is a key under which the entry is listed. Q
 of their keys in batches of keys, one task each, and send on the best ``k`` of each key as plain numbers
 (see ``marquee.operators.shared_tokens``). What is shuffled thus grows with the number of billed names, not with the pairs.
 
+Under a key, rows carry only the tokens that come after it. A pair is then counted in full under the first token
+that it shares, and too low under the others, so the highest count of a pair is the true one.
+
 A task can't hold a name on a large part of all films. Keys with more entries than a fixed share of all listed rows
 (and than ``wide``) therefore list only those of their first ``k + 1`` titles, and lead on to longer keys, of one
 more token each, until no key is wide. That is exact because all titles listed under a key share all of its
@@ -81,10 +84,14 @@ def first_keys(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns, "tokens", F.explode("tokens").alias("key")).withColumn("held", F.array("key"))
 
 
+def _later_tokens() -> Column:
+    """The tokens of a row that come after those of its key."""
+    return F.filter("tokens", lambda t: t > F.element_at("held", -1))
+
+
 def _longer_keys(rows: DataFrame) -> DataFrame:
     """Every row once for each later token added to its key; ``key`` is a hash of the tokens held."""
-    later = F.filter("tokens", lambda t: t > F.element_at("held", -1))
-    return rows.withColumn("_t", F.explode(later)).withColumn("held", F.concat("held", F.array("_t"))).drop("_t").withColumn(
+    return rows.withColumn("_t", F.explode(_later_tokens())).withColumn("held", F.concat("held", F.array("_t"))).drop("_t").withColumn(
         "key", F.xxhash64("held"))
 
 
@@ -99,13 +106,11 @@ def _marked(token: Column, is_wide: Column) -> Column:
 
 
 def _wide_last(rows: DataFrame, wide: DataFrame, *columns: str) -> DataFrame:
-    """``rows`` with their tokens marked and sorted anew, stored. Equal rows stay as many as they were."""
-    each = rows.select(*columns, "tokens", F.explode("tokens").alias("key")).join(
-        F.broadcast(wide.withColumn("is_wide", F.lit(True))), "key", "left")
-    sets = each.groupBy(*columns, "tokens").agg(F.collect_list(_marked(F.col("key"), F.col("is_wide"))).alias("all"))
-    copies = F.sequence(F.lit(1), (F.size("all") / F.size("tokens")).cast("int"))
-    return cut_lineage(sets.withColumn("_copy", F.explode(copies)).select(
-        *columns, F.array_sort(F.array_distinct("all")).alias("tokens")))
+    """``rows`` with their tokens marked and sorted anew. The few wide tokens are compared with each row where it is."""
+    all_wide = F.broadcast(wide.agg(F.collect_list("key").alias("wide")))
+    rare = F.transform(F.array_except("tokens", "wide"), lambda t: _marked(t, F.lit(False)))
+    common = F.transform(F.array_intersect("tokens", "wide"), lambda t: _marked(t, F.lit(True)))
+    return rows.crossJoin(all_wide).select(*columns, F.array_sort(F.concat(rare, common)).alias("tokens"))
 
 
 def _part(rows: DataFrame) -> list[str]:
@@ -134,9 +139,16 @@ def _numbered_entries(entries: DataFrame, k: int) -> DataFrame:
     return cut_lineage(first.orderBy("title_id", "rating", "ekey").withColumn("place", F.monotonically_increasing_id()))
 
 
-def _best_under_keys(asked: DataFrame, listed: DataFrame, k: int, level: int = 1) -> DataFrame:
+def _numbered_queries(queries: DataFrame) -> DataFrame:
+    """The queries with a number ``query`` for each row and ``asker`` for each ``qid``, stored."""
+    return cut_lineage(queries.withColumn("asker", F.xxhash64("qid"))).withColumn("query", F.monotonically_increasing_id())
+
+
+def _best_under_keys(asked: DataFrame, listed: DataFrame, k: int, others: Column, level: int = 1) -> DataFrame:
     """(query, best): the best ``k`` entries under each key of a query, as numbers (see ``marquee.operators.shared_tokens``).
 
+    ``others`` are the tokens of a row that count besides those of its key.
+
     Keys are gathered into batches of about ``BATCH`` rows, and each batch is ranked in one task. The queries of a key
     with more than that are divided.
     """
@@ -144,12 +156,11 @@ def _best_under_keys(asked: DataFrame, listed: DataFrame, k: int, level: int = 1
     many = F.broadcast(cut_lineage(counts.select("key", F.ceil(F.col("a") / BATCH).alias("slices"))))
     batches = 1 + (asked.count() + listed.count()) // BATCH
     slices = F.coalesce("slices", F.lit(1))
-    others = F.array_except("tokens", "held").alias("others")
 
     def batched(rows: DataFrame, own: Column, *columns: Column) -> DataFrame:
         parted = rows.join(many, "key", "left").withColumn("slice", own)
         key = F.when(F.col("slices").isNull(), F.col("key")).otherwise(F.xxhash64("key", "slice")).alias("key")
-        rows = parted.select(key, *columns, *_part(rows), others)
+        rows = parted.select(key, *columns, *_part(rows), others.alias("others"))
         return rows.withColumn("batch", F.pmod(F.xxhash64("key"), F.lit(batches))).groupBy("batch")
 
     # No title has the number of a missing one: a hash of nothing is the seed, 42.
@@ -164,13 +175,21 @@ def _best_under_keys(asked: DataFrame, listed: DataFrame, k: int, level: int = 1
 
 
 def _merged(found: DataFrame, queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
-    """(qid, ekey, title_id, rating, mult, overlap): the best ``k`` entries of every query over all its keys."""
-    every = F.array_distinct(F.flatten(F.collect_list("best")))
-    best = found.groupBy("query").agg(F.slice(F.sort_array(every), 1, k).alias("best")).select("query", F.explode("best").alias("_b"))
-    rows = best.select("query", F.col("_b").bitwiseAND(F.lit(2**PLACES - 1)).alias("place"),
-                       (-F.shiftright("_b", PLACES)).cast("int").alias("overlap"))
-    return rows.join(entries.select("place", *ENTRY_COLUMNS), "place").join(queries.select("query", "qid"), "query").select(
-        "qid", *ENTRY_COLUMNS, "overlap")
+    """(asker, qid, ekey, title_id, rating, mult, overlap, ranked): the best ``k`` entries of every query over all its keys.
+
+    An entry found under several keys counts with its highest overlap, which comes first. Up to the end, rows carry numbers
+    in place of ids: ``asker`` stands for ``qid``, and the order of ``ranked`` is that of the ranks.
+    """
+    every = found.groupBy("query").agg(F.sort_array(F.flatten(F.collect_list("best"))).alias("every")).withColumn(
+        "places", F.transform("every", lambda b: b.bitwiseAND(F.lit(2**PLACES - 1))))
+    first = F.transform(F.slice(F.array_distinct("places"), 1, k), lambda p: F.get("every", F.array_position("places", p) - 1))
+    best = every.select("query", first.alias("best")).join(queries.select("query", "asker"), "query")
+    # The outer kind spares a filter that would merge all lists once more to see if they are empty; the join drops its nulls.
+    rows = best.select("asker", F.explode_outer("best").alias("ranked"))
+    askers = queries.select("asker", "qid").dropDuplicates(["asker"])
+    place = F.col("ranked").bitwiseAND(F.lit(2**PLACES - 1))
+    return rows.join(entries.select("place", *ENTRY_COLUMNS), place == F.col("place")).join(askers, "asker").select(
+        "asker", "qid", *ENTRY_COLUMNS, (-F.shiftright("ranked", PLACES)).cast("int").alias("overlap"), "ranked")
 
 
 def overlaps(asked: DataFrame, listed: DataFrame, counts: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
@@ -192,7 +211,7 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
 
     ``queries`` has ``qid`` (any type), ``tokens`` (see ``name_tokens``) and ``exclude`` (a title id
     or NULL). The candidates hold every entry that can be in a query's top ``k``, once and with its
-    exact overlap (> 0); the excluded title is already removed.
+    exact overlap (> 0); the excluded title is already removed. ``top_neighbours`` also needs the numbers that come with them.
 
     If both tables have a column ``part`` (a number), queries meet only the entries of other parts than their own.
     """
@@ -200,12 +219,12 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
     settings = replace(settings, wide=max(settings.wide, min(listings // WIDE_SHARE, BATCH)))
     wide = _wide_keys(first_keys(entries), settings)
     entries = _numbered_entries(_wide_last(entries, wide, *ENTRY_COLUMNS, *_part(entries)), settings.k)
-    queries = _wide_last(queries, wide, "qid", "exclude", *_part(queries)).withColumn("query", F.monotonically_increasing_id())
+    queries = _numbered_queries(_wide_last(queries, wide, "qid", "exclude", *_part(queries)))
     listed, asked = first_keys(entries, "place", "title_id", *_part(entries)), first_keys(queries, "query", "exclude", *_part(queries))
     wide = wide.select(_marked(F.col("key"), F.lit(True)).alias("key"))
     found, level = None, 1
     while True:
-        best = _best_under_keys(asked, _shortened(listed, wide, settings.k), settings.k, level)
+        best = _best_under_keys(asked, _shortened(listed, wide, settings.k), settings.k, _later_tokens(), level)
         found = best if found is None else found.union(best)
         listed = cut_lineage(_longer_keys(listed.join(F.broadcast(wide), "key", "left_semi")))
         asked = cut_lineage(_longer_keys(asked.join(F.broadcast(wide), "key", "left_semi")))
@@ -218,15 +237,11 @@ def candidate_pairs(entries: DataFrame, queries: DataFrame, settings: SearchSett
 def top_neighbours(candidates: DataFrame, k: int) -> DataFrame:
     """The top ``k`` catalogue rows per query: (qid, ekey, title_id, rating, mult, overlap, take, start).
 
-    Ordered by overlap (high first), title id, rating. An entry standing for several identical
-    rows fills ``take`` of the ``k`` places, starting at place ``start`` (1-based).
+    Ordered by overlap (high first), title id, rating, as the numbers ``ranked`` are. An entry standing for several
+    identical rows fills ``take`` of the ``k`` places, starting at place ``start`` (1-based).
     """
-    order = [F.desc("overlap"), "title_id", "rating", "ekey"]
-    w = Window.partitionBy("qid").orderBy(*order)
-    top = candidates.where(F.col("overlap") > 0).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-    before = F.coalesce(F.sum("mult").over(
-        Window.partitionBy("qid").orderBy("_rn").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = top.withColumn("_before", before)
+    earlier = Window.partitionBy("asker").orderBy("ranked").rowsBetween(Window.unboundedPreceding, -1)
+    placed = candidates.withColumn("_before", F.coalesce(F.sum("mult").over(earlier), F.lit(0)))
     return (placed.where(F.col("_before") < k)
             .select("qid", "ekey", "title_id", "rating", "mult", "overlap",
                     F.least(F.col("mult"), F.lit(k) - F.col("_before")).cast("int").alias("take"),
@@ -258,7 +273,9 @@ def approximate_search(entries: DataFrame, queries: DataFrame, k: int = 10, wide
     only the first titles. Films that share nothing but such names may be missed. Overlaps are exact.
     """
     entries = _numbered_entries(entries.select(*ENTRY_COLUMNS, "tokens"), k)
-    queries = cut_lineage(queries.select("qid", "exclude", "tokens")).withColumn("query", F.monotonically_increasing_id())
+    queries = _numbered_queries(queries.select("qid", "exclude", "tokens"))
     listed, asked = first_keys(entries, "place", "title_id"), first_keys(queries, "query", "exclude")
-    found = _best_under_keys(asked, _shortened(listed, _wide_keys(listed, SearchSettings(k, wide)), k), k)
+    # A film is not found under every name that it shares, so each key counts all other names.
+    every = F.array_except("tokens", "held")
+    found = _best_under_keys(asked, _shortened(listed, _wide_keys(listed, SearchSettings(k, wide)), k), k, every)
     return top_neighbours(_merged(found, queries, entries, k), k)

@@ -24,10 +24,9 @@ def cast_key(title_id: str = "title_id", cast_raw: str = "cast_raw") -> Column:
     return F.struct(F.col(title_id).alias("title_id"), F.xxhash64(cast_raw).alias("cast"))
 
 
-def _cast_queries(rows: DataFrame) -> DataFrame:
-    films = rows.select("title_id", "cast_raw").distinct()
-    return films.select(cast_key().alias("qid"), F.col("title_id").alias("exclude"),
-                        N.name_tokens(P.split_cast("cast_raw")).alias("tokens"))
+def _cast_queries(entries: DataFrame) -> DataFrame:
+    """A query for each different cast of a title, with the tokens that its entries have already."""
+    return entries.select(cast_key().alias("qid"), F.col("title_id").alias("exclude"), "tokens").distinct()
 
 
 def folded_neighbours(rows: DataFrame, settings: N.SearchSettings = N.SearchSettings()) -> DataFrame:
@@ -36,7 +35,7 @@ def folded_neighbours(rows: DataFrame, settings: N.SearchSettings = N.SearchSett
     The groups are parts of the search, so one search answers all of them and no film can meet one of its own.
     """
     entries = N.catalogue_entries(rows, P.split_cast, copies="n")
-    queries = _cast_queries(rows).withColumn("part", fold_of(F.col("exclude")))
+    queries = _cast_queries(entries).withColumn("part", fold_of(F.col("exclude")))
     return N.predictions(N.search(entries.withColumn("part", fold_of(F.col("title_id"))), queries, settings))
 
 
@@ -103,7 +102,8 @@ def backtest_by_decade_of(movies: DataFrame, ratings: DataFrame, settings: N.Sea
     """Leave-one-out accuracy of cast-based prediction per release decade, over rated US films of all years."""
     films = movies.where(P.us_filter("country")).select("title_id", "cast_raw", P.decade(P.parse_year("year_raw")).alias("decade"))
     rows = rated_films(films.where(F.col("decade").isNotNull()), ratings)
-    found = N.predictions(N.search(N.catalogue_entries(rows, P.split_cast, copies="n"), _cast_queries(rows), settings))
+    entries = N.catalogue_entries(rows, P.split_cast, copies="n")
+    found = N.predictions(N.search(entries, _cast_queries(entries), settings))
     both = rows.withColumn("qid", cast_key()).join(found, "qid", "left")
     k, error = F.col("n_neighbours"), F.col("rating").cast("double") - P.exact_mean(F.col("rating_sum"), F.col("n_neighbours"))
     within = F.abs(F.col("rating") * k - F.col("rating_sum")) <= k

@@ -86,6 +86,29 @@ def test_queries_meet_only_films_of_other_parts(spark, wide):
     assert got == {qid: v for qid, v in want.items() if v[0] > 0}
 
 
+def test_a_repeated_query_shares_its_places(spark):
+    """Made-up requests, two of them with one id: their neighbours are ranked together."""
+    e, q = _frames(spark, [(f"tt{i:03d}", 1.0 + i, ["a", "b"][:1 + i % 2], 1) for i in range(6)], [(1, ["a", "b"], None)] * 2 + [(2, ["b"], None), (3, [], None)])
+    rows = N.neighbour_rows(N.search(e, q, N.SearchSettings(k=4))).select("qid", "rank", "title_id", "overlap").collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, "tt001", 2), (1, 2, "tt001", 2), (1, 3, "tt003", 2), (1, 4, "tt003", 2),
+                                        (2, 1, "tt001", 1), (2, 2, "tt003", 1), (2, 3, "tt005", 1)]
+
+
+def test_a_pair_of_names_is_sent_once(spark, monkeypatch):
+    """Made-up casts of six names: under each name go only those after it, so 15 of the 30 ordered pairs."""
+    sent, best = [], N._best_under_keys
+
+    def counted(asked, listed, k, others, *level):
+        sent.extend(rows.agg(F.sum(F.size(others))).first()[0] for rows in (asked, listed))
+        return best(asked, listed, k, others, *level)
+
+    monkeypatch.setattr(N, "_best_under_keys", counted)
+    cast = [f"name{i}" for i in range(6)]
+    e, q = _frames(spark, [("tt001", 5.0, cast, 1)], [(1, cast, None)])
+    assert N.search(e, q).first().overlap == 6
+    assert sent == [15, 15]
+
+
 def test_no_film_is_its_own_neighbour(spark):
     entries, _ = _random_case(7)
     e, _ = _frames(spark, entries, [])
