@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import parsing as P
-from marquee.operators.joins import balanced_join, balanced_lookup
+from marquee.operators.joins import balanced_join, balanced_lookup, key_counts
 from marquee.sources import tables
 
 
@@ -24,8 +24,10 @@ def link_cast_to_people_of(movies: DataFrame, credits: DataFrame, people: DataFr
     """
     billed = movies.select("title_id", F.explode(billed_names()).alias("name")).distinct()
     persons = people.where(F.col("person_id").startswith("nm")).select("person_id", "name").distinct()
-    found = [F.count_distinct("person_id").alias("n"), F.min("person_id").alias("id")]
-    credited = (balanced_join(credits.select("title_id", "person_id").distinct(), persons, "person_id")
+    # No person comes twice below, as both sides are distinct. The rows as they are tell well enough which people are on many titles.
+    found = [F.count("person_id").alias("n"), F.min("person_id").alias("id")]
+    counts = key_counts(credits, people, "person_id")
+    credited = (balanced_join(credits.select("title_id", "person_id").distinct(), persons, "person_id", counts)
                 .groupBy("title_id", "name").agg(F.struct(*found).alias("credited")))
     namesakes = persons.groupBy("name").agg(F.struct(*found).alias("named"))
     linked = balanced_lookup(billed.join(credited, ["title_id", "name"], "left"), namesakes, "name", counted=billed)

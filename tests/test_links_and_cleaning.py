@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from fixtures import _movie_row
 from pyspark.sql import functions as F
 
@@ -41,6 +43,18 @@ def test_links_follow_evidence(spark):
                    ("t3", "bo"): (None, 0, None)}
 
 
+def test_repeated_rows_change_no_link_and_people_are_grouped_once(spark):
+    people = _people(spark, [("nm1", "Ann"), ("nm2", "Ann"), ("nm3", "Bo"), ("nm3", "Cy")])
+    movies, credits = _films(spark, [("t1", "Ann, Bo"), ("t2", "Ann, Cy")]), _credits(spark, [("t1", "nm1", "actor"), ("t2", "nm3", None)])
+    linked = links.link_cast_to_people_of(*(rows.union(rows) for rows in (movies, credits, people)))
+    assert {tuple(r) for r in linked.collect()} == {("t1", "Ann", "nm1", 1, "credit"), ("t1", "Bo", "nm3", 1, "name"),
+                                                    ("t2", "Ann", None, 2, "name"), ("t2", "Cy", "nm3", 1, "credit")}
+    assert linked.count() == 4
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(title_id#\d+, name#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(title_id#\d+, name#\d+, person_id#\d+", plan)
+
+
 def test_clean_data_set_in_four_steps(spark, scratch_dir):
     source, target = f"{scratch_dir}/raw", f"{scratch_dir}/clean"
     _films(spark, [("t1", "Ann", "2001"), ("t1", "Ann", " 2001"), ("t2", "Bo", "2001"), ("t2", "bo", "2002"), ("t2", "Bo", "soon")]).write.parquet(
